@@ -251,7 +251,7 @@ FROM lake_records
 
 IS_PUBLISHED_SQL = "SELECT arxiv_id, (doi IS NOT NULL OR journal_ref IS NOT NULL) AS is_published FROM papers_current"
 
-_DATE_PUBLISHED = (
+DATE_PUBLISHED_SQL = (
     "CASE WHEN published IS NULL OR published = '' THEN DATE '2026-11-20' "
     "ELSE TRY_CAST(substr(published, 1, 10) AS DATE) END"
 )
@@ -259,7 +259,7 @@ _DATE_PUBLISHED = (
 DATE_PARTS_SQL = f"""
 SELECT arxiv_id, published, dp AS date_published, TRY_CAST(substr(updated, 1, 10) AS DATE) AS date_updated,
   CAST(year(dp) AS BIGINT) AS submission_year, CAST(month(dp) AS BIGINT) AS submission_month
-FROM (SELECT *, {_DATE_PUBLISHED} AS dp FROM lake_records)
+FROM (SELECT *, {DATE_PUBLISHED_SQL} AS dp FROM lake_records)
 """
 
 ENRICH_PAPERS_SQL = f"""
@@ -267,23 +267,23 @@ SELECT source_path, arxiv_id, dp AS date_published, TRY_CAST(substr(updated, 1,
   CAST(year(dp) AS BIGINT) AS submission_year, CAST(month(dp) AS BIGINT) AS submission_month,
   (regexp_matches(coalesce(comment, ''), 'github\\.com', 'i') OR regexp_matches(coalesce(abstract, ''), 'github\\.com', 'i')) AS has_code,
   regexp_matches(coalesce(title, ''), '(^|[^\\pL\\pN_])survey($|[^\\pL\\pN_])', 'i') AS is_survey
-FROM (SELECT *, {_DATE_PUBLISHED} AS dp FROM lake_records)
+FROM (SELECT *, {DATE_PUBLISHED_SQL} AS dp FROM lake_records)
 """
 
-_CONFORM_COLUMNS = f"""arxiv_id, title, abstract, authors, primary_category, all_categories, version, doi, journal_ref, comment,
+CONFORM_COLUMNS_SQL = f"""arxiv_id, title, abstract, authors, primary_category, all_categories, version, doi, journal_ref, comment,
   dp AS date_published, TRY_CAST(substr(updated, 1, 10) AS DATE) AS date_updated,
   CAST(year(dp) AS BIGINT) AS submission_year, CAST(month(dp) AS BIGINT) AS submission_month,
   (regexp_matches(coalesce(comment, ''), 'github\\.com', 'i') OR regexp_matches(coalesce(abstract, ''), 'github\\.com', 'i')) AS has_code,
   regexp_matches(coalesce(title, ''), '(^|[^\\pL\\pN_])survey($|[^\\pL\\pN_])', 'i') AS is_survey"""
 
 CONFORM_SCHEMA_SQL = f"""
-SELECT {_CONFORM_COLUMNS}
-FROM (SELECT *, {_DATE_PUBLISHED} AS dp FROM lake_records) WHERE arxiv_id IS NOT NULL
+SELECT {CONFORM_COLUMNS_SQL}
+FROM (SELECT *, {DATE_PUBLISHED_SQL} AS dp FROM lake_records) WHERE arxiv_id IS NOT NULL
 """
 
 DEDUPE_LATEST_SQL = f"""
-WITH ordered AS (SELECT row_number() OVER () AS ord, *, {_DATE_PUBLISHED} AS dp FROM lake_records),
-conformed AS (SELECT {_CONFORM_COLUMNS}, source_path, ord FROM ordered WHERE arxiv_id IS NOT NULL)
+WITH ordered AS (SELECT row_number() OVER () AS ord, *, {DATE_PUBLISHED_SQL} AS dp FROM lake_records),
+conformed AS (SELECT {CONFORM_COLUMNS_SQL}, source_path, ord FROM ordered WHERE arxiv_id IS NOT NULL)
 SELECT * EXCLUDE (rn, source_path, ord) FROM (
   SELECT *, row_number() OVER (PARTITION BY arxiv_id ORDER BY date_updated DESC NULLS LAST, version DESC,
                                source_path DESC, ord DESC) AS rn
@@ -360,22 +360,22 @@ WHERE id IS NOT NULL AND toks[1] IN ('cs.CV', 'cs.RO', 'cs.LG') AND published IS
   AND CAST(substr(published, 1, 4) AS INT) * 100 + CAST(substr(published, 6, 2) AS INT) BETWEEN 202201 AND 202212
 """
 
-_FEED_RECORD = """regexp_replace(short_id, 'v[0-9]+$', '') AS arxiv_id, title, summary AS abstract,
+FEED_RECORD_SQL = """regexp_replace(short_id, 'v[0-9]+$', '') AS arxiv_id, title, summary AS abstract,
   list_transform(authors, lambda a: a.name) AS authors, primary_category, categories AS all_categories,
   strftime(timezone('UTC', TRY_CAST(published AS TIMESTAMPTZ)), '%Y-%m-%dT%H:%M:%S') || '+00:00' AS published,
   substr(updated, 1, 10) AS updated,
   coalesce(TRY_CAST(nullif(regexp_extract(short_id, 'v([0-9]+)$', 1), '') AS BIGINT), 1) AS version,
   doi, journal_ref, comment"""
 
-FEED_NORMALIZE_SQL = f"SELECT {_FEED_RECORD}, query_category, fetched_at FROM feed_results"
+FEED_NORMALIZE_SQL = f"SELECT {FEED_RECORD_SQL}, query_category, fetched_at FROM feed_results"
 
 UNION_SOURCES_SQL = f"""
 SELECT 'snapshot' AS source, * FROM ({SNAPSHOT_NORMALIZE_SQL})
 UNION ALL
-SELECT 'feed' AS source, {_FEED_RECORD} FROM feed_results
+SELECT 'feed' AS source, {FEED_RECORD_SQL} FROM feed_results
 """
 
-_MINUTE_KEY = (
+MINUTE_KEY_SQL = (
     "CASE WHEN regexp_matches(published, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}') "
     "THEN substr(published, 1, 4) || substr(published, 6, 2) || substr(published, 9, 2) "
     "|| substr(published, 12, 2) || substr(published, 15, 2) END"
@@ -387,11 +387,11 @@ SELECT * FROM (
                                ORDER BY fetched_at DESC, version DESC, ord DESC) AS rn
   FROM (
     SELECT unnest(list_distinct(list_intersect(categories, ['cs.CV', 'cs.RO', 'cs.LG']))) AS lake_category,
-      {_MINUTE_KEY} AS minute_key, fetched_at, ord, published AS published_landed,
+      {MINUTE_KEY_SQL} AS minute_key, fetched_at, ord, published AS published_landed,
       regexp_replace(short_id, 'v[0-9]+$', '') AS arxiv_id,
       coalesce(TRY_CAST(nullif(regexp_extract(short_id, 'v([0-9]+)$', 1), '') AS BIGINT), 1) AS version
     FROM (SELECT row_number() OVER () AS ord, * FROM feed_results)
-    WHERE {_MINUTE_KEY} BETWEEN '202610010000' AND '202610312359'))
+    WHERE {MINUTE_KEY_SQL} BETWEEN '202610010000' AND '202610312359'))
 WHERE rn = 1
 """
 
@@ -421,16 +421,16 @@ SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INT) AS term_index FR
 WHERE term <> ''
 """
 
-_LAKE_KEYS = r"""regexp_extract(source_path, '^raw/papers/(.+)/([0-9]{6})\.ndjson$', 1) AS lake_category,
+LAKE_KEYS_SQL = r"""regexp_extract(source_path, '^raw/papers/(.+)/([0-9]{6})\.ndjson$', 1) AS lake_category,
   TRY_CAST(regexp_extract(source_path, '^raw/papers/(.+)/([0-9]{6})\.ndjson$', 2) AS INT) AS lake_month"""
 
 LAKE_PARTITION_SELECT_SQL = f"""
 SELECT source_path, lake_category, lake_month, arxiv_id, primary_category, version
-FROM (SELECT *, {_LAKE_KEYS} FROM lake_records)
+FROM (SELECT *, {LAKE_KEYS_SQL} FROM lake_records)
 WHERE lake_month BETWEEN 200001 AND 210012 AND lake_category IN ('cs.CV', 'cs.RO', 'cs.LG')
 """
 
 PARTITION_MANIFEST_SQL = f"""
 SELECT lake_category, lake_month, count(*) AS records
-FROM (SELECT {_LAKE_KEYS} FROM lake_records) WHERE lake_month IS NOT NULL GROUP BY 1, 2
+FROM (SELECT {LAKE_KEYS_SQL} FROM lake_records) WHERE lake_month IS NOT NULL GROUP BY 1, 2
 """

@@ -140,5 +140,11 @@ def archive_lines(spark: SparkSession, archive_glob: str) -> DataFrame:
 
 
 def archive_scan(spark: SparkSession, archive_glob: str) -> DataFrame:
-    """Snapshot entries of zipped archives, parsed as ``snapshot_scan`` parses lines."""
-    return snapshot_scan(archive_lines(spark, archive_glob))
+    """Snapshot entries of zipped archives, parsed as ``snapshot_scan`` parses lines.
+
+    ``file_name`` is the archive's file name without its ``.zip`` suffix.
+    """
+    lines = archive_lines(spark, archive_glob).withColumn(
+        "file_name", F.regexp_replace(F.regexp_extract("archive_path", r"([^/]+)$", 1), r"\.zip$", "")
+    )
+    return snapshot_scan(lines)
