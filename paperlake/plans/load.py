@@ -25,7 +25,7 @@ def lake_source_rows(lake_rows: DataFrame, categories, month_lo: int, month_hi:
     """Selected, enriched and conformed lake rows with their tie-break and month keys."""
     selected = lake.lake_partition_select(lake_rows, categories, month_lo, month_hi)
     enriched = load.enrich_papers(selected, run_date)
-    return load.conform_schema(enriched, keep=("source_path", ORDINAL, "lake_month"))
+    return load.conform_schema(enriched, keep=("source_path", ORDINAL, "landing_seq", "lake_month"))
 
 
 def merged_source(rows: DataFrame, bulk: bool = True) -> DataFrame:

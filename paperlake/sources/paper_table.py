@@ -66,6 +66,25 @@ def _stored_schema():
     return T.StructType(PAPER.fields + [T.StructField(PARTITION, T.IntegerType(), True)])
 
 
+def _read_tie_state(spark: SparkSession, path: str, tie_schema):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("arxiv_id", T.StringType(), True), *tie_schema.fields])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _write_tie_state(spark: SparkSession, path: str, state, winners, tie_cols) -> None:
+    """Keep tie keys of every stored row that came from the batched source; drop the others."""
+    decided = winners.select("arxiv_id")
+    kept = state.join(decided, "arxiv_id", "left_anti")
+    fresh = winners.where(F.col("_incoming") == 1).select("arxiv_id", *tie_cols)
+    earlier = winners.where(F.col("_incoming") == 0).join(state, "arxiv_id", "left_semi").select("arxiv_id", *tie_cols)
+    new_state = durable(kept.unionByName(fresh).unionByName(earlier))
+    new_state.write.mode("overwrite").parquet(path)
+
+
 def partition_counts(spark: SparkSession, path: str) -> DataFrame:
     """Rows per stored month."""
     df = spark.read.schema(_stored_schema()).parquet(path)
@@ -73,7 +92,12 @@ def partition_counts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_into_paper_table(
-    spark: SparkSession, path: str, source: DataFrame, only_if_newer: bool = False
+    spark: SparkSession,
+    path: str,
+    source: DataFrame,
+    only_if_newer: bool = False,
+    ties: tuple[str, ...] = (),
+    tie_state_path: str | None = None,
 ) -> list[int]:
     """Upsert ``source`` (one row per arxiv_id) into the table at ``path``; return the months rewritten.
 
@@ -81,8 +105,14 @@ def merge_into_paper_table(
     a new id is inserted, nothing else changes. Each paper stays in exactly
     one month: when its publication month changes, the old month is
     rewritten without it.
+
+    For newer-only merges fed in batches, ``ties`` names tie-break columns of
+    the source and ``tie_state_path`` a small keyed table remembering them
+    for rows already merged, so equal (date_updated, version) rows resolve
+    the same way however the source was batched.
     """
-    src = durable(with_pub_month(source.select(*PAPER_FIELDS)))
+    tie_cols = list(ties) if (only_if_newer and tie_state_path) else []
+    src = durable(with_pub_month(source.select(*PAPER_FIELDS, *tie_cols)))
     if not path_exists(spark, path):
         write_paper_table(src, path, mode="overwrite")
         return sorted(r[0] for r in src.select(PARTITION).distinct().collect())
@@ -98,7 +128,13 @@ def merge_into_paper_table(
         return []
 
     affected = stored.where(F.col(PARTITION).isin(months)).select(*PAPER_FIELDS)
-    if only_if_newer:
+    if tie_cols:
+        state = _read_tie_state(spark, tie_state_path, src.select(*tie_cols).schema)
+        keyed = affected.join(state, "arxiv_id", "left")
+        winners = durable(newest_per_id(keyed, src.select(*PAPER_FIELDS, *tie_cols), tuple(tie_cols)))
+        _write_tie_state(spark, tie_state_path, state, winners, tie_cols)
+        merged = winners.select(*PAPER_FIELDS)
+    elif only_if_newer:
         merged = newest_per_id(affected, src.select(*PAPER_FIELDS))
     else:
         kept = affected.join(src_ids, "arxiv_id", "left_anti")
