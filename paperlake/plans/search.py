@@ -73,3 +73,19 @@ SELECT arxiv_id, embedded_at, rank, query_id, score FROM (
                                  ORDER BY round(similarity, 9) DESC, query_id) AS INT) AS rank
   FROM pairs) WHERE rank <= 8
 """
+
+
+def approx_vector_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Top-10 stored embeddings per query vector through an IVF index with a recall guard."""
+    from paperlake.operators import ann
+
+    return ann.approx_vector_search(
+        read_table(spark, tables_dir, "search_queries"), read_table(spark, tables_dir, "paper_vectors"), k
+    )
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic clusters of the stored embeddings."""
+    from paperlake.operators import clustering
+
+    return clustering.embedding_clusters(read_table(spark, tables_dir, "paper_vectors"))
