@@ -108,3 +108,15 @@ PAPER_EMBEDDINGS = T.StructType([
     _f("model_version", S),
     _f("embedded_at", T.TimestampType()),
 ])
+
+# Landed feed results as a stream delivers them, with the landing order.
+FEED_LANDED = T.StructType(
+    FEED_RESULT.fields
+    + [_f("query_category", S), _f("fetched_at", T.TimestampType()), _f("landing_seq", L)]
+)
+
+# Lake records as a stream delivers them, with their file and landing order.
+LAKE_LANDED = T.StructType(LAKE_RECORD.fields + [_f("source_path", S), _f("landing_seq", L)])
+
+# Rows of the encoder-input mart a stream of new papers delivers.
+MART_TEXT = T.StructType([_f("arxiv_id", S), _f("title", S), _f("abstract", S)])

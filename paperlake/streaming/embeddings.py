@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from paperlake.operators import embedding
+from paperlake.schemas import MART_TEXT
 from paperlake.session import durable
 from paperlake.sources import embedding_store
 
@@ -58,8 +59,7 @@ def incremental_embedding_stream(
     encoder = encoder or embedding.HashingEncoder()
     start_ts = start_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     terms = durable(term_vectors)
-    schema = spark.read.parquet(source_dir).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream = spark.readStream.schema(MART_TEXT).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def run(df, epoch):
         stamp = start_ts + dt.timedelta(seconds=int(epoch))

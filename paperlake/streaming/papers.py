@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paperlake.operators import load
 from paperlake.plans.common import CATEGORIES, LOAD_MONTHS, RUN_DATE
 from paperlake.plans.load import lake_source_rows
+from paperlake.schemas import LAKE_LANDED
 from paperlake.sources import paper_table
 
 
@@ -53,12 +54,12 @@ def lake_stream_upsert(
 ) -> None:
     """Process every lake-record file now in ``source_dir`` and stop; a restart resumes from the checkpoint.
 
-    Files must carry ``source_path`` and a ``landing_seq`` row-order column.
+    Files are read with the declared lake-record schema plus ``source_path``
+    and a ``landing_seq`` row-order column.
     """
     cats = list(categories)
     state_path = f"{checkpoint_dir.rstrip('/')}-tie-state"
-    schema = spark.read.parquet(source_dir).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream = spark.readStream.schema(LAKE_LANDED).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (
         stream.writeStream.foreachBatch(
             lambda df, _epoch: upsert_lake_batch(spark, df, table_path, state_path, cats, month_lo, month_hi, run_date)
