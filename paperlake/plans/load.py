@@ -18,7 +18,7 @@ from paperlake.sources import lake, paper_table
 from paperlake.tables import ORDINAL
 
 # Per-month merges accumulated between two checkpoints of the merged source.
-MONTHS_PER_CHECKPOINT = 8
+MONTHS_PER_CHECKPOINT = 16
 
 
 def lake_source_rows(lake_rows: DataFrame, categories, month_lo: int, month_hi: int, run_date) -> DataFrame:

@@ -7,9 +7,10 @@ month holding a third of all papers is split across many tasks instead of one.
 
 Merges rewrite only the months they touch: the months of the source rows plus
 the months of the stored rows they replace. Spark's dynamic partition overwrite
-swaps those months in; a month the merge leaves without rows is overwritten
-with an empty file set. The swap assumes one writer at a time and is not
-atomic across months.
+swaps those months in when the write job commits; a month the merge leaves
+without rows is overwritten with an empty file set. The swap assumes one
+writer at a time and is not atomic across months, but a merge repeated after a
+failure finds and rewrites whatever months still hold old rows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from paperlake.functions import dates
 from paperlake.operators.load import newest_per_id
 from paperlake.schemas import PAPER, PAPER_FIELDS
-from paperlake.session import durable, path_exists, scratch_path
+from paperlake.session import durable, path_exists
 
 PARTITION = "pub_month"
 # Upper bound on how many months one merge may rewrite (a century of months).
@@ -140,18 +141,18 @@ def merge_into_paper_table(
         kept = affected.join(src_ids, "arxiv_id", "left_anti")
         merged = kept.unionByName(src.select(*PAPER_FIELDS))
 
-    # Stage the rewritten months so the table is never read and overwritten in one job.
-    staging = scratch_path(spark, "paper-merge")
-    write_paper_table(merged, staging, mode="errorifexists")
-    staged = spark.read.schema(_stored_schema()).parquet(staging)
+    # Months that still hold rows after the merge; a cheap pass over ids and dates.
+    present = {r[0] for r in with_pub_month(merged.select("arxiv_id", "date_published")).select(PARTITION).distinct().collect()}
+    # Dynamic partition overwrite: tasks read the old files of the affected
+    # months and write new ones; the months are swapped in only when the job
+    # commits, so reading and replacing them in one job is safe.
     (
-        _clustered(staged)
+        _clustered(with_pub_month(merged))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    present = {r[0] for r in staged.select(PARTITION).distinct().collect()}
     emptied = [m for m in months if m not in present]
     empty = spark.createDataFrame([], PAPER)
     for m in emptied:
