@@ -66,10 +66,15 @@ class IvfIndex:
 
     def __init__(self, vectors: DataFrame, nlist: int | None = None, seed: int = 42):
         units = unit_vectors(vectors.where(F.col("embedding").isNotNull()))
-        n = units.count()
+        n = vectors.where(F.col("embedding").isNotNull()).count()
         self.nlist = nlist or max(1, min(4096, int(round(math.sqrt(max(n, 1))))))
         self.nlist = min(self.nlist, max(n, 1))
-        raw = fit_centroids(units, self.nlist, seed) if n > 1 else np.ones((1, 1))
+        # Centres come from a bounded sample (about 256 rows per list) and a few
+        # Lloyd iterations: they steer work, while the recall guard keeps results exact.
+        raw = (
+            fit_centroids(units, self.nlist, seed, max_iter=8, max_train_rows=256 * self.nlist)
+            if n > 1 else np.ones((1, 1))
+        )
         if raw.shape[1] == 1 and n > 0:
             d = len(vectors.select("embedding").first()[0])
             raw = np.ones((1, d))

@@ -54,7 +54,8 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def durable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
-    Reliable checkpoints survive executor loss, unlike cached blocks.
+    Reliable checkpoints survive executor loss, unlike cached blocks. An eager
+    checkpoint computes the frame once, in the job that writes its files.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

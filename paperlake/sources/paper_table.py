@@ -120,13 +120,29 @@ def merge_into_paper_table(
 
     stored = spark.read.schema(_stored_schema()).parquet(path)
     src_ids = src.select("arxiv_id")
-    matched_months = stored.select("arxiv_id", PARTITION).join(src_ids, "arxiv_id", "left_semi").select(PARTITION)
-    months_df = src.select(PARTITION).union(matched_months).distinct()
-    months = sorted(r[0] for r in months_df.limit(MAX_MONTHS + 1).collect())
+    # One aggregate over the stored (id, month) pairs finds, per month, how
+    # many rows the source replaces and how many it holds; months of the
+    # source are added to the result.
+    flagged = stored.select("arxiv_id", PARTITION).join(
+        src_ids.withColumn("_hit", F.lit(True)), "arxiv_id", "left"
+    )
+    per_month = (
+        flagged.groupBy(PARTITION)
+        .agg(F.count_if(F.col("_hit").isNotNull()).alias("hit"), F.count(F.lit(1)).alias("rows"))
+        .where(F.col("hit") > 0)
+        .select(PARTITION, "hit", "rows", F.lit(False).alias("from_source"))
+    )
+    src_months = src.select(PARTITION).distinct().select(
+        PARTITION, F.lit(0).cast("bigint").alias("hit"), F.lit(0).cast("bigint").alias("rows"), F.lit(True).alias("from_source")
+    )
+    facts = per_month.unionByName(src_months).limit(2 * MAX_MONTHS + 1).collect()
+    months = sorted({r[0] for r in facts})
     if len(months) > MAX_MONTHS:
         raise ValueError(f"a merge may rewrite at most {MAX_MONTHS} months")
     if not months:
         return []
+    in_source = {r[0] for r in facts if r[3]}
+    fully_replaced = {r[0] for r in facts if not r[3] and r[1] == r[2]}
 
     affected = stored.where(F.col(PARTITION).isin(months)).select(*PAPER_FIELDS)
     if tie_cols:
@@ -141,8 +157,15 @@ def merge_into_paper_table(
         kept = affected.join(src_ids, "arxiv_id", "left_anti")
         merged = kept.unionByName(src.select(*PAPER_FIELDS))
 
-    # Months that still hold rows after the merge; a cheap pass over ids and dates.
-    present = {r[0] for r in with_pub_month(merged.select("arxiv_id", "date_published")).select(PARTITION).distinct().collect()}
+    # A month whose every stored row was replaced and which gains no source row
+    # is left empty. Newer-only merges may keep stored rows, so there the
+    # months are read off the merged rows, before the table changes.
+    if only_if_newer:
+        present = {r[0] for r in with_pub_month(merged.select("arxiv_id", "date_published")).select(PARTITION).distinct().collect()}
+        emptied = [m for m in months if m not in present]
+    else:
+        emptied = sorted(fully_replaced - in_source)
+
     # Dynamic partition overwrite: tasks read the old files of the affected
     # months and write new ones; the months are swapped in only when the job
     # commits, so reading and replacing them in one job is safe.
@@ -153,7 +176,6 @@ def merge_into_paper_table(
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    emptied = [m for m in months if m not in present]
     empty = spark.createDataFrame([], PAPER)
     for m in emptied:
         empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION}={m}")
