@@ -148,18 +148,27 @@ def feed_window_filter(
     return latest.select("lake_category", "arxiv_id", *[F.col(f"r.{c}").alias(c) for c in payload])
 
 
+# Above this many rows per category the ranking runs without a window.
+WINDOW_LIMIT_ROWS = 10_000
+
+
 def feed_earliest_n(window_rows: DataFrame, n: int = 0) -> DataFrame:
     """Per lake_category, rows by published instant then arxiv_id; the first ``n`` (0 = all).
 
-    ``row_number() <= n`` lets Spark apply a partial group limit before the
-    shuffle, so each task ships at most ``n`` rows per category.
+    For a small ``n``, ``row_number() <= n`` lets Spark apply a partial group
+    limit before the shuffle, so each task ships at most ``n`` rows per
+    category. Without a limit (or a large one) a category could be a third
+    of all rows, so the ranking is distributed instead of run in one window.
     """
     instant = F.try_to_timestamp(F.col("published_landed"))
-    w = Window.partitionBy("lake_category").orderBy(instant.asc_nulls_last(), F.col("arxiv_id").asc())
-    ranked = window_rows.withColumn("rank", F.row_number().over(w))
-    if n and n > 0:
-        ranked = ranked.where(F.col("rank") <= n)
-    return ranked
+    order = [instant.asc_nulls_last(), F.col("arxiv_id").asc()]
+    if n and 0 < n <= WINDOW_LIMIT_ROWS:
+        w = Window.partitionBy("lake_category").orderBy(*order)
+        return window_rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    from paperlake.operators.ranking import rank_in_groups
+
+    ranked = rank_in_groups(window_rows, ["lake_category"], order)
+    return ranked.where(F.col("rank") <= n) if n and n > 0 else ranked
 
 
 def union_sources(snapshot_records: DataFrame, feed_records: DataFrame) -> DataFrame:

@@ -164,3 +164,29 @@ def test_feed_window_cross_listing(spark):
 
 def test_month_window():
     assert lake_jobs.month_window("2022-02-01") == ("202202010000", "202202012359")
+
+
+def test_distributed_ranking_matches_window(spark):
+    from pyspark.sql import Window
+
+    from paperlake.operators.ranking import rank_in_groups
+
+    rows = [("hot" if i % 3 else f"g{i % 5}", i * 7 % 101, f"id{i:04d}") for i in range(600)]
+    df = spark.createDataFrame(rows, "g string, v int, id string").repartition(9)
+    order = [F.col("v").asc(), F.col("id").asc()]
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+    got = rank_in_groups(df, ["g"], order)
+    assert sorted(tuple(r) for r in got.select("g", "id", "rank").collect()) == sorted(
+        tuple(r) for r in want.select("g", "id", "rank").collect()
+    )
+
+
+def test_feed_earliest_n_without_limit_ranks_everything(spark):
+    from paperlake.tables import ORDINAL
+
+    rows = [("cs.CV", f"2201.{i:05d}", f"2022-01-{1 + i % 28:02d}T10:00:00Z", i) for i in range(80)]
+    df = spark.createDataFrame(rows, f"lake_category string, arxiv_id string, published_landed string, {ORDINAL} long")
+    all_rows = ingest.feed_earliest_n(df, 0).orderBy("rank").collect()
+    top = ingest.feed_earliest_n(df, 5).orderBy("rank").collect()
+    assert [r.rank for r in all_rows] == list(range(1, 81))
+    assert [r.arxiv_id for r in top] == [r.arxiv_id for r in all_rows[:5]]
