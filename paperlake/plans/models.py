@@ -24,14 +24,52 @@ def int_papers_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _models(spark, tables_dir)["int_papers_categories"]
 
 
+FCT_COLUMNS = [
+    "arxiv_id", "title", "authors", "primary_category", "all_categories", "category", "subject_group", "version",
+    "doi", "journal_ref", "is_published", "comment", "date_published", "date_updated", "year", "month",
+    "has_code", "is_survey",
+]
+
+
+def write_fct_papers(fct: DataFrame, path: str) -> None:
+    """Write the fact mart partitioned by month of publication, clustered by primary category.
+
+    Range partitioning on (month, category, id) splits a month holding a
+    third of all papers across many tasks; each file is sorted, so category
+    min/max statistics let Parquet skip files.
+    """
+    out = fct.withColumn(paper_table.PARTITION, (F.col("year") * 100 + F.col("month")).cast("int"))
+    keys = [paper_table.PARTITION, "primary_category", "arxiv_id"]
+    (
+        out.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .write.mode("overwrite")
+        .partitionBy(paper_table.PARTITION)
+        .parquet(path)
+    )
+
+
+def write_fct_papers_embeddings(mart: DataFrame, path: str) -> None:
+    """Replace the encoder-input mart whole."""
+    mart.write.mode("overwrite").parquet(path)
+
+
 def fct_papers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The paper fact mart."""
-    return _models(spark, tables_dir)["fct_papers"]
+    """The paper fact mart, written partitioned by month and read back."""
+    from paperlake.session import scratch_path
+
+    path = scratch_path(spark, "fct_papers")
+    write_fct_papers(_models(spark, tables_dir)["fct_papers"], path)
+    return spark.read.parquet(path).select(*FCT_COLUMNS)
 
 
 def fct_papers_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The encoder-input mart."""
-    return _models(spark, tables_dir)["fct_papers_embeddings"]
+    """The encoder-input mart, rebuilt whole and read back."""
+    from paperlake.session import scratch_path
+
+    path = scratch_path(spark, "fct_papers_embeddings")
+    write_fct_papers_embeddings(_models(spark, tables_dir)["fct_papers_embeddings"], path)
+    return spark.read.parquet(path)
 
 
 def materialize(spark: SparkSession, papers: DataFrame, taxonomy: DataFrame, marts_root: str) -> DataFrame:
@@ -46,16 +84,8 @@ def materialize(spark: SparkSession, papers: DataFrame, taxonomy: DataFrame, mar
     built["stg_papers"].createOrReplaceTempView("stg_papers")
     built["int_papers_categories"].createOrReplaceTempView("int_papers_categories")
     root = marts_root.rstrip("/")
-    fct = built["fct_papers"].withColumn(paper_table.PARTITION, (F.col("year") * 100 + F.col("month")).cast("int"))
-    keys = [paper_table.PARTITION, "primary_category", "arxiv_id"]
-    (
-        fct.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
-        .partitionBy(paper_table.PARTITION)
-        .parquet(f"{root}/fct_papers")
-    )
-    built["fct_papers_embeddings"].write.mode("overwrite").parquet(f"{root}/fct_papers_embeddings")
+    write_fct_papers(built["fct_papers"], f"{root}/fct_papers")
+    write_fct_papers_embeddings(built["fct_papers_embeddings"], f"{root}/fct_papers_embeddings")
     published = {
         "stg_papers": spark.table("stg_papers"),
         "int_papers_categories": spark.table("int_papers_categories"),

@@ -42,9 +42,10 @@ def test_scorecards_without_papers(spark):
 
 
 def test_taxonomy_is_broadcast(spark, sf001):
-    from paperlake.plans import models as model_plans
+    from paperlake.tables import read_table
 
-    plan = model_plans.fct_papers(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    built = models.build_models(read_table(spark, sf001, "papers_current"), read_table(spark, sf001, "taxonomy"))
+    plan = built["fct_papers"]._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
