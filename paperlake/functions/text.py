@@ -36,17 +36,19 @@ def primary_category(tokens) -> Column:
     return F.get(_c(tokens), 0)
 
 
-def flatten_authors(col) -> Column:
+def flatten_authors(col, given_name_first: bool = False) -> Column:
     """[last, first, suffix] parts to display names: first two parts joined by a space.
 
-    Parts are used in stored order, so [Doe, Jane, Jr] gives "Doe Jane". Missing
-    parts count as empty and a null list gives an empty array.
+    By default parts are used in stored order, so [Doe, Jane, Jr] gives
+    "Doe Jane"; ``given_name_first`` gives "Jane Doe". The suffix is dropped,
+    missing parts count as empty and a null list gives an empty array.
     """
     parts = F.coalesce(_c(col), F.array().cast("array<array<string>>"))
+    a, b = (1, 0) if given_name_first else (0, 1)
     return F.transform(
         parts,
         lambda p: strip_ws(
-            F.concat(F.coalesce(F.get(p, 0), F.lit("")), F.lit(" "), F.coalesce(F.get(p, 1), F.lit("")))
+            F.concat(F.coalesce(F.get(p, a), F.lit("")), F.lit(" "), F.coalesce(F.get(p, b), F.lit("")))
         ),
     )
 

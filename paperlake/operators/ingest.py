@@ -38,13 +38,13 @@ def period_filter(entries: DataFrame, period_lo: int, period_hi: int) -> DataFra
     )
 
 
-def snapshot_record_columns() -> list:
+def snapshot_record_columns(given_name_first: bool = False) -> list:
     """Expressions turning a filtered snapshot entry (with ``published``) into a lake record."""
     return [
         F.col("id").alias("arxiv_id"),
         text.clean_text("title").alias("title"),
         text.clean_text("abstract").alias("abstract"),
-        text.flatten_authors("authors_parsed").alias("authors"),
+        text.flatten_authors("authors_parsed", given_name_first).alias("authors"),
         F.col("primary_category"),
         F.col("all_categories"),
         F.col("published"),
@@ -61,17 +61,19 @@ def snapshot_normalize(
     categories: Iterable[str] = DEFAULT_CATEGORIES,
     period_lo: int = 202201,
     period_hi: int = 202212,
+    given_name_first: bool = False,
 ) -> DataFrame:
     """Snapshot entries of allowed categories and period as 12-field lake records.
 
     Entries without an id are dropped. The cheap category test runs before
-    the date parsing, so most rows never reach it.
+    the date parsing, so most rows never reach it. Author names keep the
+    stored part order unless ``given_name_first``.
     """
     if "comments" not in entries.columns and "comment" in entries.columns:
         entries = entries.withColumnRenamed("comment", "comments")
     kept = primary_category_filter(entries.where(F.col("id").isNotNull()), categories)
     kept = period_filter(kept, period_lo, period_hi)
-    return kept.select(*snapshot_record_columns())
+    return kept.select(*snapshot_record_columns(given_name_first))
 
 
 def with_lake_keys(records: DataFrame) -> DataFrame:

@@ -62,13 +62,19 @@ def load_range(
     month_hi: int = LOAD_MONTHS[1],
     run_date=RUN_DATE,
     bulk: bool = True,
+    only_if_newer: bool = False,
 ) -> list[int]:
     """Load lake months [month_lo, month_hi] of ``categories`` into the paper table.
 
+    A loaded row replaces the stored one whatever their dates, as the
+    original loader did; ``only_if_newer`` keeps a stored row unless the
+    loaded one has a later update date, or an equal one and a higher version.
     Returns the table months rewritten; a range without files changes nothing.
     """
     rows = lake_source_rows(lake_rows, list(categories), month_lo, month_hi, run_date)
-    return paper_table.merge_into_paper_table(spark, table_path, merged_source(rows, bulk))
+    return paper_table.merge_into_paper_table(
+        spark, table_path, merged_source(rows, bulk), only_if_newer=only_if_newer
+    )
 
 
 def load_month(

@@ -106,3 +106,8 @@ def test_utc_midnight_ignores_session_zone(spark):
         assert ts == int(dt.datetime(2022, 3, 13, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_flatten_authors_given_name_first(spark):
+    df = spark.createDataFrame([([["Doe", "Jane", "Jr"], ["Team", "", ""]],)], "c array<array<string>>")
+    assert df.select(text.flatten_authors("c", given_name_first=True)).first()[0] == ["Jane Doe", "Team"]

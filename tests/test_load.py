@@ -144,3 +144,13 @@ def test_paper_table_read_prunes_months(spark, scratch):
 
 def test_lake_fields_are_twelve():
     assert len(LAKE_FIELDS) == 12
+
+
+def test_load_only_if_newer_keeps_newer_stored_rows(spark, scratch):
+    path = f"{scratch}/papers"
+    paper_table.write_paper_table(papers_df(spark, [paper("x", "2022-01-03", "2022-09-01", 3, title="stored")]), path)
+    lake = lake_df(spark, [lake_row("x", "raw/papers/cs.CV/202201.ndjson", "2022-01-03T00:00:00+00:00", "2022-01-05", 1, "old")])
+    load_jobs.load_range(spark, lake, path, only_if_newer=True)
+    assert paper_table.read_paper_table(spark, path).first().title == "stored"
+    load_jobs.load_range(spark, lake, path)
+    assert paper_table.read_paper_table(spark, path).first().title == "old"
