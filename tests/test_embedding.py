@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from paperlake.operators import embedding
 from paperlake.plans import embedding as embed_jobs
@@ -87,3 +88,33 @@ def test_second_run_embeds_nothing_and_incremental_equals_backfill(spark, scratc
     embed_jobs.embed_papers(spark, mart, vocab, bkw, bemb, enc, RUN, backfill=True)
     full = sorted((r.arxiv_id, tuple(r.keywords), tuple(r.embedding)) for r in embedding_store.read_embeddings(spark, bemb).collect())
     assert inc == full and len(inc) == 6
+
+
+def test_encode_texts_equals_the_encoder(spark):
+    enc = embedding.HashingEncoder(dim=64, batch_size=3)
+    rows = [(f"p{i}", f"title {i}", None if i == 2 else f"abstract {i} é x") for i in range(7)]
+    papers = spark.createDataFrame(rows, "arxiv_id string, title string, abstract string").repartition(3)
+    got = {r.arxiv_id: r.embedding for r in embedding.encode_texts(papers, enc).collect()}
+    for a, t, b in rows:
+        assert np.array_equal(np.asarray(got[a]), enc.encode([t + "[SEP]" + (b or "")])[0])
+
+
+def test_semantic_search_finds_a_paper_by_its_own_title(spark):
+    # Made-up papers: each title shares distinctive words only with its own abstract.
+    from paperlake.operators import similarity
+
+    enc = embedding.HashingEncoder()
+    topics = ["lidar odometry", "protein folding", "graph coloring", "speech enhancement", "crop yield",
+              "galaxy mergers", "traffic forecasting", "sign language", "malware detection", "music transcription"]
+    rows = [(f"p{i}", f"{t} with deep models", f"we study {t} and report results") for i, t in enumerate(topics)]
+    papers = spark.createDataFrame(rows, "arxiv_id string, title string, abstract string")
+    vocab = spark.createDataFrame([(t, i) for i, t in enumerate(sorted(topics))], "term string, term_index int")
+    terms = embedding.encode_vocabulary(vocab, enc)
+    store = embedding.two_pass_embed(papers, terms, enc).select(
+        "arxiv_id", F.lit(RUN).cast("timestamp").alias("embedded_at"), "embedding"
+    )
+    queries = spark.createDataFrame([(i, t) for i, t in enumerate(topics)], "query_id long, query_text string")
+    qvec = embedding.encode_column(queries, "query_text", "embedding", enc).select("query_id", "embedding")
+    hits = similarity.vector_search(qvec, store, k=1).collect()
+    correct = sum(1 for h in hits if h.arxiv_id == f"p{h.query_id}")
+    assert correct / len(topics) >= 0.9

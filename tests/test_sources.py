@@ -190,3 +190,17 @@ def test_feed_earliest_n_without_limit_ranks_everything(spark):
     top = ingest.feed_earliest_n(df, 5).orderBy("rank").collect()
     assert [r.rank for r in all_rows] == list(range(1, 81))
     assert [r.arxiv_id for r in top] == [r.arxiv_id for r in all_rows[:5]]
+
+
+def test_lake_write_can_split_a_large_partition(spark, scratch):
+    from pyspark.sql import types as T
+
+    from paperlake.schemas import LAKE_RECORD
+
+    schema = T.StructType(LAKE_RECORD.fields + [T.StructField("lake_category", T.StringType()),
+                                                T.StructField("lake_month", T.IntegerType())])
+    rows = [(f"id{i}", "t", None, [], "cs.CV", [], None, None, 1, None, None, None, "cs.CV", 202201) for i in range(400)]
+    lake.lake_write(spark.createDataFrame(rows, schema), scratch, files_per_partition=4)
+    files = [f for _, _, fs in os.walk(scratch) for f in fs if f.endswith(".json")]
+    assert 1 < len(files) <= 4
+    assert lake.read_lake(spark, scratch).count() == 400
