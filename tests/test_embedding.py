@@ -118,3 +118,43 @@ def test_semantic_search_finds_a_paper_by_its_own_title(spark):
     hits = similarity.vector_search(qvec, store, k=1).collect()
     correct = sum(1 for h in hits if h.arxiv_id == f"p{h.query_id}")
     assert correct / len(topics) >= 0.9
+
+
+def test_encode_vocabulary_equals_the_encoder(spark):
+    enc = embedding.HashingEncoder(dim=32)
+    terms = spark.createDataFrame([("depth", 0), ("pose estimation", 1)], "term string, term_index int")
+    got = {r.term: r.embedding for r in embedding.encode_vocabulary(terms, enc).collect()}
+    assert all(np.array_equal(np.asarray(v), enc.encode([t])[0]) for t, v in got.items())
+
+
+def test_embedding_preview_returns_stored_rows(spark, sf001):
+    from paperlake.plans import dashboard
+    from paperlake.tables import read_table
+
+    preview = dashboard.embedding_preview(spark, sf001).collect()
+    stored = {(r.arxiv_id, r.embedded_at): (r.keywords, len(r.embedding)) for r in read_table(spark, sf001, "paper_vectors").collect()}
+    assert len(preview) == 5 and len({(r.arxiv_id, r.embedded_at) for r in preview}) == 5
+    assert all(stored[(r.arxiv_id, r.embedded_at)] == (r.keywords, r.embedding_dim) for r in preview)
+
+
+def test_incremental_stream_equals_backfill(spark, scratch):
+    import os
+
+    from paperlake.streaming import embeddings as embed_stream
+
+    enc = embedding.HashingEncoder(dim=64)
+    vocab = spark.createDataFrame([("a", "alpha"), ("b", "beta"), ("c", "gamma")], "task_slug string, title string")
+    rows = [(f"p{i}", f"alpha {i}", "beta" if i % 2 else "gamma") for i in range(9)]
+    mart = spark.createDataFrame(rows, "arxiv_id string, title string, abstract string")
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    for b in range(3):
+        mart.where(f"arxiv_id >= 'p{3 * b}' AND arxiv_id < 'p{3 * b + 3}'").toPandas().to_parquet(f"{src}/b{b}.parquet")
+    terms = embed_jobs.vocabulary_vectors(spark, vocab, enc)
+    kw, emb = f"{scratch}/kw", f"{scratch}/emb"
+    embed_stream.incremental_embedding_stream(spark, src, terms, kw, emb, f"{scratch}/ckpt", enc, RUN)
+    embed_stream.incremental_embedding_stream(spark, src, terms, kw, emb, f"{scratch}/ckpt", enc, RUN)
+    inc = sorted((r.arxiv_id, tuple(r.keywords), tuple(r.embedding)) for r in embedding_store.read_embeddings(spark, emb).collect())
+    embed_jobs.embed_papers(spark, mart, vocab, f"{scratch}/bkw", f"{scratch}/bemb", enc, RUN, backfill=True)
+    full = sorted((r.arxiv_id, tuple(r.keywords), tuple(r.embedding)) for r in embedding_store.read_embeddings(spark, f"{scratch}/bemb").collect())
+    assert inc == full and len(inc) == 9
