@@ -108,3 +108,42 @@ def papers_with_keywords(embeddings: DataFrame, fct: DataFrame) -> DataFrame:
     return embeddings.join(meta, "arxiv_id", "inner").select(
         "arxiv_id", "embedded_at", "title", "category", "keywords", "model_version"
     )
+
+
+def category_cross_listing(papers: DataFrame) -> DataFrame:
+    """Papers per (primary category, other listed category): how categories overlap.
+
+    Each paper contributes one row per distinct other category it lists; the
+    explode is per paper and bounded by its own category list.
+    """
+    others = papers.select(
+        "arxiv_id",
+        "primary_category",
+        F.explode(F.array_distinct("all_categories")).alias("cross_category"),
+    ).where(F.col("primary_category").isNotNull() & (F.col("cross_category") != F.col("primary_category")))
+    return others.groupBy("primary_category", "cross_category").agg(F.count_distinct("arxiv_id").alias("papers"))
+
+
+def late_arrival_report(feed: DataFrame) -> DataFrame:
+    """Feed results landed in a later month than they were submitted, per queried category and month.
+
+    ``late_rows`` counts landings after the submission month, ``papers`` the
+    distinct papers among them and ``max_lag_days`` the longest delay from
+    submission to landing. Such rows are what a month-to-date window misses.
+    """
+    from paperlake.functions import dates, ids
+
+    submitted = F.try_to_timestamp(F.col("published"))
+    rows = feed.where(submitted.isNotNull()).select(
+        "query_category",
+        dates.month_key("published").alias("submission_month"),
+        ids.strip_version("short_id").alias("arxiv_id"),
+        (F.year("fetched_at") * 100 + F.month("fetched_at")).cast("int").alias("landing_month"),
+        F.datediff(F.to_date("fetched_at"), F.to_date(F.substring("published", 1, 10))).alias("lag_days"),
+    )
+    late = rows.where(F.col("landing_month") > F.col("submission_month"))
+    return late.groupBy("query_category", "submission_month").agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.count_distinct("arxiv_id").alias("papers"),
+        F.max("lag_days").alias("max_lag_days"),
+    )

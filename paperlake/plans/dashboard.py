@@ -110,3 +110,35 @@ PAPERS_WITH_KEYWORDS_SQL = f"""
 SELECT v.arxiv_id, v.embedded_at, f.title, f.category, v.keywords, v.model_version
 FROM paper_vectors v JOIN ({FCT}) f USING (arxiv_id)
 """
+
+
+def category_cross_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Papers per (primary category, cross-listed category) in the paper table."""
+    return reports.category_cross_listing(read_table(spark, tables_dir, "papers_current"))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed results landed after their submission month, per queried category and month."""
+    return reports.late_arrival_report(read_table(spark, tables_dir, "feed_results"))
+
+
+CATEGORY_CROSS_LISTING_SQL = """
+SELECT primary_category, cross_category, count(DISTINCT arxiv_id) AS papers FROM (
+  SELECT arxiv_id, primary_category, unnest(list_distinct(all_categories)) AS cross_category FROM papers_current)
+WHERE primary_category IS NOT NULL AND cross_category <> primary_category
+GROUP BY 1, 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT query_category, submission_month, count(*) AS late_rows, count(DISTINCT arxiv_id) AS papers,
+       max(lag_days) AS max_lag_days
+FROM (
+  SELECT query_category,
+         CAST(substr(published, 1, 4) || substr(published, 6, 2) AS INTEGER) AS submission_month,
+         regexp_replace(short_id, 'v[0-9]+$', '') AS arxiv_id,
+         CAST(strftime(timezone('UTC', fetched_at), '%Y%m') AS INTEGER) AS landing_month,
+         date_diff('day', CAST(substr(published, 1, 10) AS DATE), CAST(timezone('UTC', fetched_at) AS DATE)) AS lag_days
+  FROM feed_results WHERE TRY_CAST(published AS TIMESTAMPTZ) IS NOT NULL)
+WHERE landing_month > submission_month
+GROUP BY 1, 2
+"""

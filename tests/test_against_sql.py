@@ -19,6 +19,8 @@ CASES = [
     (dashboard.result_formatting, dashboard.RESULT_FORMATTING_SQL),
     (dashboard.keyword_paper_counts, dashboard.KEYWORD_PAPER_COUNTS_SQL),
     (dashboard.papers_with_keywords, dashboard.PAPERS_WITH_KEYWORDS_SQL),
+    (dashboard.category_cross_listing, dashboard.CATEGORY_CROSS_LISTING_SQL),
+    (dashboard.late_arrival_report, dashboard.LATE_ARRIVAL_REPORT_SQL),
     (models.stg_papers, models.STG_PAPERS_SQL),
     (models.int_papers_categories, models.INT_PAPERS_CATEGORIES_SQL),
     (models.fct_papers, models.FCT_PAPERS_SQL),
