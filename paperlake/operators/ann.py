@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.operators.clustering import default_k, fit_centroids, unit_vectors
+from paperlake.operators.clustering import fit_centroids, unit_vectors
 from paperlake.operators.similarity import BLOCK_ROWS, _blocks, _collect_block, _merge_best, _vector_rows, normalise, rank_hits, to_matrix
 from paperlake.session import durable
 

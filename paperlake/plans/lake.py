@@ -16,7 +16,6 @@ from paperlake.plans.models import materialize
 from paperlake.session import durable
 from paperlake.sources import lake, paper_table
 
-RECORD_COLUMNS = ["lake_category", "lake_month", "arxiv_id", "title", "published", "updated", "version"]
 
 
 def snapshot_to_lake(
