@@ -17,7 +17,6 @@ from paperlake.session import durable
 from paperlake.sources import lake, paper_table
 
 
-
 def snapshot_to_lake(
     spark: SparkSession,
     entries: DataFrame,
