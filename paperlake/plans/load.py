@@ -18,7 +18,9 @@ from paperlake.sources import lake, paper_table
 from paperlake.tables import ORDINAL
 
 # Per-month merges accumulated between two checkpoints of the merged source.
-MONTHS_PER_CHECKPOINT = 16
+MONTHS_PER_CHECKPOINT = 8
+# A month with at most this many papers has its ids broadcast for the merge.
+BROADCAST_MONTH_ROWS = 1_000_000
 
 
 def lake_source_rows(lake_rows: DataFrame, categories, month_lo: int, month_hi: int, run_date) -> DataFrame:
@@ -41,11 +43,18 @@ def merged_source(rows: DataFrame, bulk: bool = True) -> DataFrame:
     if bulk:
         return load.dedupe_latest(rows.drop("lake_month"))
     per_month = durable(load.dedupe_latest(rows, by=("lake_month", "arxiv_id")))
-    months = ingest.manifest_months(per_month)
+    # One small aggregate gives the months in order and their sizes (a row per month).
+    sizes = sorted((r[0], r[1]) for r in per_month.groupBy("lake_month").count().collect())
     acc = None
-    for i, month in enumerate(months):
+    for i, (month, n) in enumerate(sizes):
         batch = per_month.where(F.col("lake_month") == month).drop("lake_month")
-        acc = batch if acc is None else load.upsert_papers(acc, batch)
+        if acc is None:
+            acc = batch
+        else:
+            ids = batch.select("arxiv_id")
+            # A month proven small is broadcast, so the merged rows are not shuffled.
+            ids = F.broadcast(ids) if n <= BROADCAST_MONTH_ROWS else ids
+            acc = acc.join(ids, "arxiv_id", "left_anti").unionByName(batch)
         if (i + 1) % MONTHS_PER_CHECKPOINT == 0:
             acc = durable(acc)
     if acc is None:
