@@ -142,3 +142,15 @@ FROM (
 WHERE landing_month > submission_month
 GROUP BY 1, 2
 """
+
+
+def keyword_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Papers per keyword per publication year, over papers in the fact mart."""
+    return reports.keyword_trend(read_table(spark, tables_dir, "paper_keywords"), read_table(spark, tables_dir, "papers_current"))
+
+
+KEYWORD_TREND_SQL = """
+SELECT k.keyword, p.submission_year AS year, count(DISTINCT k.arxiv_id) AS papers
+FROM paper_keywords k JOIN papers_current p USING (arxiv_id)
+GROUP BY 1, 2
+"""

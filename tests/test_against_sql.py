@@ -21,6 +21,7 @@ CASES = [
     (dashboard.papers_with_keywords, dashboard.PAPERS_WITH_KEYWORDS_SQL),
     (dashboard.category_cross_listing, dashboard.CATEGORY_CROSS_LISTING_SQL),
     (dashboard.late_arrival_report, dashboard.LATE_ARRIVAL_REPORT_SQL),
+    (dashboard.keyword_trend, dashboard.KEYWORD_TREND_SQL),
     (models.stg_papers, models.STG_PAPERS_SQL),
     (models.int_papers_categories, models.INT_PAPERS_CATEGORIES_SQL),
     (models.fct_papers, models.FCT_PAPERS_SQL),
