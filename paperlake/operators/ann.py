@@ -67,17 +67,17 @@ class IvfIndex:
     def __init__(self, vectors: DataFrame, nlist: int | None = None, seed: int = 42):
         units = unit_vectors(vectors.where(F.col("embedding").isNotNull()))
         n = vectors.where(F.col("embedding").isNotNull()).count()
+        self.size = n
         self.nlist = nlist or max(1, min(4096, int(round(math.sqrt(max(n, 1))))))
         self.nlist = min(self.nlist, max(n, 1))
         # Centres come from a bounded sample (about 256 rows per list) and a few
         # Lloyd iterations: they steer work, while the recall guard keeps results exact.
-        raw = (
-            fit_centroids(units, self.nlist, seed, max_iter=8, max_train_rows=256 * self.nlist)
-            if n > 1 else np.ones((1, 1))
-        )
-        if raw.shape[1] == 1 and n > 0:
-            d = len(vectors.select("embedding").first()[0])
-            raw = np.ones((1, d))
+        if n > 1:
+            raw = fit_centroids(units, self.nlist, seed, max_iter=8, max_train_rows=256 * self.nlist)
+        else:
+            # Zero or one vector: a single list; its centre only needs the right length.
+            first = vectors.where(F.col("embedding").isNotNull()).select("embedding").first()
+            raw = np.ones((1, len(first[0]) if first else 1))
         self.centres = normalise(raw)
         self.store = durable(assign_clusters(vectors, self.centres))
         radii = {r[0]: r[1] for r in self.store.groupBy("cluster").agg(F.min("cos")).collect()}
@@ -151,6 +151,9 @@ def approx_vector_search(
     if k < 1:
         raise ValueError("k must be at least 1")
     index = index or IvfIndex(vectors, nlist)
+    if index.size == 0:
+        empty = queries.sparkSession.createDataFrame([], "query_id long, arxiv_id string, ts long, distance double")
+        return rank_hits(empty, k)
     nprobe = max(1, min(index.nlist, nprobe or max(1, math.ceil(index.nlist / 8))))
     populated = index.radius >= 0
     parts = []

@@ -104,3 +104,11 @@ def test_clusters_cover_every_row(spark):
     for i, r in enumerate(sorted(out, key=lambda r: r.arxiv_id)):
         by_cluster.setdefault(i // 20, set()).add(r.cluster)
     assert all(len(s) == 1 for s in by_cluster.values())
+
+
+def test_approx_search_on_tiny_tables(spark):
+    q = queries_df(spark, [[1.0, 0.0]])
+    one = ann.approx_vector_search(q, vectors_df(spark, [[0.5, 0.5]]), 10).collect()
+    assert [(r.rank, r.arxiv_id) for r in one] == [(1, "p000")]
+    empty = spark.createDataFrame([], "arxiv_id string, embedded_at timestamp, embedding array<double>")
+    assert ann.approx_vector_search(q, empty, 10).count() == 0
