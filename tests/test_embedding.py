@@ -158,3 +158,12 @@ def test_incremental_stream_equals_backfill(spark, scratch):
     embed_jobs.embed_papers(spark, mart, vocab, f"{scratch}/bkw", f"{scratch}/bemb", enc, RUN, backfill=True)
     full = sorted((r.arxiv_id, tuple(r.keywords), tuple(r.embedding)) for r in embedding_store.read_embeddings(spark, f"{scratch}/bemb").collect())
     assert inc == full and len(inc) == 9
+
+
+def test_two_pass_with_an_empty_vocabulary(spark):
+    enc = embedding.HashingEncoder(dim=32)
+    terms = embedding.encode_vocabulary(spark.createDataFrame([], "term string, term_index int"), enc)
+    papers = spark.createDataFrame([("p", "t", "a")], "arxiv_id string, title string, abstract string")
+    row = embedding.two_pass_embed(papers, terms, enc).first()
+    assert row.keywords == [] and row.scores == []
+    assert np.array_equal(np.asarray(row.embedding), enc.encode(["t[SEP]a[SEP]"])[0])
