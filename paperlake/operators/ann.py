@@ -26,7 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.operators.clustering import fit_centroids, unit_vectors
-from paperlake.operators.similarity import BLOCK_ROWS, _blocks, _collect_block, _merge_best, _vector_rows, normalise, rank_hits, to_matrix
+from paperlake.operators.similarity import (
+    BLOCK_ROWS,
+    _blocks,
+    _collect_block,
+    _merge_best,
+    _vector_rows,
+    normalise,
+    rank_hits,
+    slices,
+    to_matrix,
+)
 from paperlake.session import durable
 
 MARGIN = 1e-9
@@ -103,13 +113,14 @@ def _probe_fn(bc, k: int):
                 if qs is None or len(qs) == 0:
                     continue
                 rows = np.flatnonzero(clusters == c)
-                dist = 1.0 - v[rows] @ q[qs].T
                 kk = min(k, len(rows))
-                for col, j in enumerate(qs):
-                    d = dist[:, col]
-                    kth = np.partition(d, kk - 1)[kk - 1]
-                    sel = np.flatnonzero(d <= kth)
-                    best[j] = _merge_best(best[j], d[sel], ids[rows[sel]], ts[rows[sel]], k)
+                for lo, hi in slices(len(qs), len(rows)):
+                    dist = 1.0 - v[rows] @ q[qs[lo:hi]].T
+                    for col, j in enumerate(qs[lo:hi]):
+                        d = dist[:, col]
+                        kth = np.partition(d, kk - 1)[kk - 1]
+                        sel = np.flatnonzero(d <= kth)
+                        best[j] = _merge_best(best[j], d[sel], ids[rows[sel]], ts[rows[sel]], k)
         out = ([], [], [], [])
         for j, b in enumerate(best):
             if b is None:

@@ -28,6 +28,16 @@ from paperlake.functions import dates, text
 NORM_GUARD = 1e-10
 # Rows of the small side broadcast per pass: 4,096 x 768 doubles is 25 MB.
 BLOCK_ROWS = 4_096
+# Largest score matrix a task builds at once (8M doubles, 64 MB); bigger
+# products are computed in slices of rows or queries.
+MAX_SCORES = 8_000_000
+
+
+def slices(total: int, width: int):
+    """(start, stop) ranges covering ``total`` items so that each slice times ``width`` stays bounded."""
+    step = max(1, MAX_SCORES // max(1, width))
+    for start in range(0, total, step):
+        yield start, min(total, start + step)
 
 
 def normalise(m: np.ndarray) -> np.ndarray:
@@ -80,17 +90,21 @@ def _pairs_fn(bc):
             v = normalise(to_matrix(batch.column("v")))
             if v.shape[0] == 0 or len(qids) == 0:
                 continue
-            s = v @ q.T
-            nv, nq = s.shape
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.tile(qids, nv), pa.int64()),
-                    pa.array(np.repeat(np.asarray(batch.column("arxiv_id").to_pylist(), dtype=object), nq), pa.string()),
-                    pa.array(np.repeat(batch.column("ts").to_numpy(zero_copy_only=False), nq), pa.int64()),
-                    pa.array(s.reshape(-1), pa.float64()),
-                ],
-                names=["query_id", "arxiv_id", "ts", "similarity"],
-            )
+            ids = np.asarray(batch.column("arxiv_id").to_pylist(), dtype=object)
+            ts = batch.column("ts").to_numpy(zero_copy_only=False)
+            nq = len(qids)
+            for lo, hi in slices(v.shape[0], nq):
+                s = v[lo:hi] @ q.T
+                nv = hi - lo
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.tile(qids, nv), pa.int64()),
+                        pa.array(np.repeat(ids[lo:hi], nq), pa.string()),
+                        pa.array(np.repeat(ts[lo:hi], nq), pa.int64()),
+                        pa.array(s.reshape(-1), pa.float64()),
+                    ],
+                    names=["query_id", "arxiv_id", "ts", "similarity"],
+                )
 
     return run
 
@@ -128,15 +142,17 @@ def _topk_fn(bc, k: int):
             v = normalise(to_matrix(batch.column("v")))
             if v.shape[0] == 0 or len(qids) == 0:
                 continue
-            dist = 1.0 - v @ q.T
             ids = np.asarray(batch.column("arxiv_id").to_pylist(), dtype=object)
             ts = batch.column("ts").to_numpy(zero_copy_only=False)
-            kk = min(k, dist.shape[0])
-            for j in range(len(qids)):
-                col = dist[:, j]
-                kth = np.partition(col, kk - 1)[kk - 1]
-                sel = np.flatnonzero(col <= kth)
-                best[j] = _merge_best(best[j], col[sel], ids[sel], ts[sel], k)
+            kk = min(k, v.shape[0])
+            for lo, hi in slices(len(qids), v.shape[0]):
+                dist = 1.0 - v @ q[lo:hi].T
+                for off in range(hi - lo):
+                    j = lo + off
+                    col = dist[:, off]
+                    kth = np.partition(col, kk - 1)[kk - 1]
+                    sel = np.flatnonzero(col <= kth)
+                    best[j] = _merge_best(best[j], col[sel], ids[sel], ts[sel], k)
         out_q, out_id, out_ts, out_d = [], [], [], []
         for j, b in enumerate(best):
             if b is None:
@@ -191,21 +207,23 @@ def _top_n_fn(bc, n: int):
             v = normalise(to_matrix(batch.column("v")))
             if v.shape[0] == 0 or nn == 0:
                 continue
-            s = v @ c.T
-            r = np.round(s, 9)
             ids = batch.column("arxiv_id").to_pylist()
             ts = batch.column("ts").to_numpy(zero_copy_only=False)
-            part = np.argpartition(-r, nn - 1, axis=1)[:, :nn]
-            thr = np.take_along_axis(r, part, axis=1).min(axis=1)
             o_id, o_ts, o_rank, o_c, o_s = [], [], [], [], []
-            for i in range(s.shape[0]):
-                sel = np.flatnonzero(r[i] >= thr[i])
-                order = sel[np.lexsort((cand_ids[sel], -r[i, sel]))][:nn]
-                o_id.extend([ids[i]] * nn)
-                o_ts.extend([ts[i]] * nn)
-                o_rank.extend(range(1, nn + 1))
-                o_c.extend(cand_ids[order].tolist())
-                o_s.extend(s[i, order].tolist())
+            for lo, hi in slices(v.shape[0], len(cand_ids)):
+                s = v[lo:hi] @ c.T
+                r = np.round(s, 9)
+                part = np.argpartition(-r, nn - 1, axis=1)[:, :nn]
+                thr = np.take_along_axis(r, part, axis=1).min(axis=1)
+                for off in range(hi - lo):
+                    i = lo + off
+                    sel = np.flatnonzero(r[off] >= thr[off])
+                    order = sel[np.lexsort((cand_ids[sel], -r[off, sel]))][:nn]
+                    o_id.extend([ids[i]] * nn)
+                    o_ts.extend([ts[i]] * nn)
+                    o_rank.extend(range(1, nn + 1))
+                    o_c.extend(cand_ids[order].tolist())
+                    o_s.extend(s[off, order].tolist())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(o_id, pa.string()), pa.array(o_ts, pa.int64()), pa.array(o_rank, pa.int32()),
                  pa.array(o_c, pa.int64()), pa.array(o_s, pa.float64())],

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 
 from paperlake.operators import ann, clustering, similarity
 from paperlake.schemas import PAPER
@@ -112,3 +113,40 @@ def test_approx_search_on_tiny_tables(spark):
     assert [(r.rank, r.arxiv_id) for r in one] == [(1, "p000")]
     empty = spark.createDataFrame([], "arxiv_id string, embedded_at timestamp, embedding array<double>")
     assert ann.approx_vector_search(q, empty, 10).count() == 0
+
+
+class _Value:
+    def __init__(self, value):
+        self.value = value
+
+
+def _batch(v, ids):
+    return pa.RecordBatch.from_arrays(
+        [pa.array(ids, pa.string()), pa.array([0] * len(ids), pa.int64()), pa.array([list(map(float, r)) for r in v], pa.list_(pa.float64()))],
+        names=["arxiv_id", "ts", "v"],
+    )
+
+
+def test_kernels_agree_when_sliced(monkeypatch):
+    rng = np.random.default_rng(5)
+    v, q = rng.normal(size=(50, 8)), rng.normal(size=(9, 8))
+    ids = [f"p{i:02d}" for i in range(50)]
+    qids = np.arange(1, 10)
+    cands = (np.arange(9, dtype=np.int64), similarity.normalise(q))
+
+    def run_all():
+        topk = [b.to_pylist() for b in similarity._topk_fn(_Value((qids, similarity.normalise(q))), 5)([_batch(v, ids)])]
+        topn = [b.to_pylist() for b in similarity._top_n_fn(_Value(cands), 3)([_batch(v, ids)])]
+        pairs = [b.to_pylist() for b in similarity._pairs_fn(_Value((qids, similarity.normalise(q))))([_batch(v, ids)])]
+        return sum(topk, []), sum(topn, []), sorted(sum(pairs, []), key=lambda r: (r["query_id"], r["arxiv_id"]))
+
+    whole = run_all()
+    monkeypatch.setattr(similarity, "MAX_SCORES", 7)
+    sliced = run_all()
+    def rounded(rows, key):
+        return sorted((r["query_id"] if "query_id" in r else r["arxiv_id"], r.get("arxiv_id"), r.get("rank"),
+                       r.get("candidate"), round(r[key], 12)) for r in rows)
+
+    assert rounded(whole[0], "distance") == rounded(sliced[0], "distance")
+    assert rounded(whole[1], "score") == rounded(sliced[1], "score")
+    assert [round(r["similarity"], 12) for r in whole[2]] == [round(r["similarity"], 12) for r in sliced[2]]
