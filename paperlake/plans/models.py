@@ -38,10 +38,12 @@ def write_fct_papers(fct: DataFrame, path: str) -> None:
     third of all papers across many tasks; each file is sorted, so category
     min/max statistics let Parquet skip files.
     """
+    from paperlake.session import sized_partitions
+
     out = fct.withColumn(paper_table.PARTITION, (F.col("year") * 100 + F.col("month")).cast("int"))
     keys = [paper_table.PARTITION, "primary_category", "arxiv_id"]
     (
-        out.repartitionByRange(*keys)
+        out.repartitionByRange(sized_partitions(out), *keys)
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .partitionBy(paper_table.PARTITION)

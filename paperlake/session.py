@@ -88,3 +88,23 @@ def list_files(spark: SparkSession, root: str) -> list[str]:
     while it.hasNext():
         out.append(it.next().getPath().toString())
     return out
+
+
+# Bytes one task of a sorted write should handle.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+
+
+def sized_partitions(df: DataFrame) -> int:
+    """Task count for a range-partitioned write of ``df``: about 128 MB per task.
+
+    Range partitions are not split by adaptive execution, so the count is
+    taken from the optimizer's size estimate, never below the configured
+    shuffle partitions.
+    """
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return base
+    return max(base, min(MAX_PARTITIONS, -(-size // TARGET_PARTITION_BYTES)))

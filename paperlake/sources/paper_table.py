@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paperlake.functions import dates
 from paperlake.operators.load import newest_per_id
 from paperlake.schemas import PAPER, PAPER_FIELDS
-from paperlake.session import durable, path_exists
+from paperlake.session import durable, path_exists, sized_partitions
 
 PARTITION = "pub_month"
 # Upper bound on how many months one merge may rewrite (a century of months).
@@ -34,7 +34,7 @@ def with_pub_month(papers: DataFrame) -> DataFrame:
 
 def _clustered(papers: DataFrame) -> DataFrame:
     keys = [PARTITION, "primary_category", "arxiv_id"]
-    return papers.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return papers.repartitionByRange(sized_partitions(papers), *keys).sortWithinPartitions(*keys)
 
 
 def write_paper_table(papers: DataFrame, path: str, mode: str = "overwrite") -> None:
