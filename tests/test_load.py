@@ -154,3 +154,11 @@ def test_load_only_if_newer_keeps_newer_stored_rows(spark, scratch):
     assert paper_table.read_paper_table(spark, path).first().title == "stored"
     load_jobs.load_range(spark, lake, path)
     assert paper_table.read_paper_table(spark, path).first().title == "old"
+
+
+def test_sorted_writes_are_sized_from_estimates(spark):
+    from paperlake.session import sized_partitions
+
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sized_partitions(spark.range(10)) == base
+    assert sized_partitions(spark.range(10**9)) > base
