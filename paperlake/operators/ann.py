@@ -78,6 +78,8 @@ class IvfIndex:
         units = unit_vectors(vectors.where(F.col("embedding").isNotNull()))
         n = vectors.where(F.col("embedding").isNotNull()).count()
         self.size = n
+        # Share of (query, populated cluster) pairs the last search scanned.
+        self.scanned_fraction = 0.0
         self.nlist = nlist or max(1, min(4096, int(round(math.sqrt(max(n, 1))))))
         self.nlist = min(self.nlist, max(n, 1))
         # Centres come from a bounded sample (about 256 rows per list) and a few
@@ -168,6 +170,7 @@ def approx_vector_search(
     nprobe = max(1, min(index.nlist, nprobe or max(1, math.ceil(index.nlist / 8))))
     populated = index.radius >= 0
     parts = []
+    scanned = pairs = 0
     for block in _blocks(queries, "query_id", block_rows):
         qids, q = _collect_block(block, "query_id", "embedding", block_rows)
         if len(qids) == 0:
@@ -179,6 +182,8 @@ def approx_vector_search(
         first &= populated
         partial = durable(_scan(index, qids, q, first, k))
         parts.append(partial)
+        scanned += int(first.sum())
+        pairs += int(populated.sum()) * len(qids)
         if not recall_guard:
             continue
         found = rank_hits(partial, k).groupBy("query_id").agg(F.max("distance").alias("kth"), F.count(F.lit(1)).alias("n"))
@@ -189,6 +194,8 @@ def approx_vector_search(
         ub = np.cos(np.maximum(0.0, angle - np.where(populated, index.radius, 0.0)[None, :]))
         ub = np.where(zero_q[:, None], 0.0, ub)
         second = populated[None, :] & ~first & (ub >= threshold[:, None] - MARGIN)
+        scanned += int(second.sum())
         if second.any():
             parts.append(_scan(index, qids, q, second, k))
+    index.scanned_fraction = scanned / pairs if pairs else 0.0
     return rank_hits(reduce(DataFrame.unionByName, parts), k)

@@ -150,3 +150,16 @@ def test_kernels_agree_when_sliced(monkeypatch):
     assert rounded(whole[0], "distance") == rounded(sliced[0], "distance")
     assert rounded(whole[1], "score") == rounded(sliced[1], "score")
     assert [round(r["similarity"], 12) for r in whole[2]] == [round(r["similarity"], 12) for r in sliced[2]]
+
+
+def test_recall_guard_skips_far_clusters(spark):
+    rng = np.random.default_rng(21)
+    centres = rng.normal(size=(12, 32)) * 4
+    v = np.vstack([c + 0.2 * rng.normal(size=(30, 32)) for c in centres])
+    q = centres[:4] + 0.2 * rng.normal(size=(4, 32))
+    vdf, qdf = vectors_df(spark, v), queries_df(spark, q)
+    index = ann.IvfIndex(vdf, nlist=12)
+    got = {(r.query_id, r.arxiv_id) for r in ann.approx_vector_search(qdf, vdf, 10, nprobe=1, index=index).collect()}
+    exact = {(r.query_id, r.arxiv_id) for r in similarity.vector_search(qdf, vdf, 10).collect()}
+    assert got == exact
+    assert index.scanned_fraction < 0.5
