@@ -107,6 +107,8 @@ class ByteNetwork:
         grad["bias"] = error.sum((0, 1))
         below = error @ self.weights["out"].T
         carry = np.zeros((len(spans), 2 * h), states.dtype)
+        read = np.eye(256, dtype=states.dtype)[spans.T]
+        changed = np.empty((3, *states.shape), states.dtype)
         for t in reversed(range(steps)):
             state, update, reset, fresh = kept[t]
             carry = carry + np.concatenate([below[t, :, :h], below[steps - 1 - t, :, h:]], 1)
@@ -116,10 +118,11 @@ class ByteNetwork:
             carry = carry * (1 - update) + d_held * reset
             for part, (change, held) in enumerate(zip(changes, (state, state, reset * state))):
                 grad["states"][part] += held.T @ change
-                for side, read in enumerate((spans[:, t], spans[:, steps - 1 - t])):
-                    np.add.at(grad["bytes"][part, side], read, change)
+                changed[part, t] = change
                 if part < 2:
                     carry += change @ self.weights["states"][part].T
+        for side, seen in enumerate((read, read[::-1])):
+            grad["bytes"][:, side] = np.tensordot(changed, seen, ((1, 2), (0, 1))).transpose(0, 2, 1)
         for name, mask in self.masks.items():
             grad[name] *= mask
         return grad
