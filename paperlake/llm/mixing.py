@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 PERIOD = 1000
 BLOCK_CHARS = 100_000
 # Blocks in the stretch of a source that one window of the running sum covers.
-STRETCH_BLOCKS = 100
+STRETCH_BLOCKS = 10
 
 
 def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
