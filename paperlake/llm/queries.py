@@ -7,10 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.llm import language, mixing, packing, simhash, substrings
+from paperlake.llm import language, mixing, packing, simhash, substrings, url_filter
 from paperlake.session import configure, ship_package
 from paperlake.tables import read_table
 
+# Host, path and verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 TOKENIZER = "word_bpe_49k.json"
 
 
@@ -29,6 +37,12 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page, by rule or by its host's standing in the link graph."""
+    pages = _table(spark, tables_dir, "pages")
+    return url_filter.judge(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near-duplicates of every document: 4-word shingles, at most 4 differing bits."""
     found = simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
