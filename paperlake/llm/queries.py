@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.llm import language, mixing, packing, simhash, substrings, url_filter
+from paperlake.llm import language, licenses, mixing, multi_index, packing, simhash, substrings, url_filter
 from paperlake.session import configure, ship_package
 from paperlake.tables import read_table
 
@@ -37,6 +37,18 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicates of every embedding, at a cosine of 0.9."""
+    return multi_index.linked_vectors(_table(spark, tables_dir, "embeddings"), threshold=0.9)
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document, with the closest one first named."""
+    found = licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+    best = F.array_max(F.transform("notices", lambda n: F.struct(n["dice"].alias("dice"), n["license"].alias("license"))))
+    return found.select("doc_id", F.size("notices").alias("n_notices"), best["license"].alias("license"), best["dice"].alias("dice"), "notices")
+
+
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block every page, by rule or by its host's standing in the link graph."""
     pages = _table(spark, tables_dir, "pages")
