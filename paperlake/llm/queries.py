@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.llm import language, licenses, mixing, multi_index, packing, simhash, substrings, url_filter
+from paperlake.llm import language, language_model, licenses, mixing, multi_index, packing, simhash, substrings, url_filter
 from paperlake.session import configure, ship_package
 from paperlake.tables import read_table
 
@@ -61,6 +61,15 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under an n-gram model learned from six of seven folds."""
+    docs = _table(spark, tables_dir, "documents")
+    scores = language_model.score_texts(docs, docs.where(fold("doc_id", 7) != 2))
+    return scores.select(
+        "doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 4,096 tokens, one row per piece with a checksum of its ids."""
     pieces = packing.pack(_table(spark, tables_dir, "documents"), tokenizer_path(), capacity=4096, end_id=2)
