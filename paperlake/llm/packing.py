@@ -150,7 +150,9 @@ def _pack_documents(definition, capacity: int, end_id: int, open_windows: int):
 
 def _merge_leftovers(capacity: int, merge_round: int, last: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, _ARROW)
+        if not (given := list(batches)):
+            return
+        rows = pa.Table.from_batches(given)
         rows = rows.sort_by([("task", "ascending"), ("doc_id", "ascending"), ("start", "ascending")])
         by_task: dict[int, Windows] = {}
         for r in rows.to_pylist():

@@ -126,12 +126,11 @@ def _slices(low: np.ndarray, high: np.ndarray) -> Iterator[tuple[np.ndarray, np.
             yield low[part], high[part]
 
 
-_TURNED = pa.schema([("block", pa.int32()), ("turned", pa.int64()), ("doc_id", pa.int64())])
-
-
 def _link_rows(widths: list[int], max_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = pa.Table.from_batches(batches, _TURNED)
+        if not (given := list(batches)):
+            return
+        rows = pa.Table.from_batches(given)
         block, turned, ids = (rows.column(c).to_numpy() for c in ("block", "turned", "doc_id"))
         turned = turned.view(np.uint64)
         for i, width in enumerate(widths):
