@@ -30,6 +30,7 @@ from paperlake.operators.similarity import (
     BLOCK_ROWS,
     _blocks,
     _collect_block,
+    TIE_PLACES,
     _merge_best,
     _vector_rows,
     normalise,
@@ -80,12 +81,11 @@ class IvfIndex:
         self.size = n
         # Share of (query, populated cluster) pairs the last search scanned.
         self.scanned_fraction = 0.0
-        self.nlist = nlist or max(1, min(4096, int(round(math.sqrt(max(n, 1))))))
+        self.nlist = nlist or max(1, int(round(math.sqrt(max(n, 1)))))
         self.nlist = min(self.nlist, max(n, 1))
-        # Centres come from a bounded sample (about 256 rows per list) and a few
-        # Lloyd iterations: they steer work, while the recall guard keeps results exact.
+        # A few Lloyd iterations do: centres steer work, while the recall guard keeps results exact.
         if n > 1:
-            raw = fit_centroids(units, self.nlist, seed, max_iter=8, max_train_rows=256 * self.nlist)
+            raw = fit_centroids(units, self.nlist, seed, max_iter=8)
         else:
             # Zero or one vector: a single list; its centre only needs the right length.
             first = vectors.where(F.col("embedding").isNotNull()).select("embedding").first()
@@ -121,7 +121,7 @@ def _probe_fn(bc, k: int):
                     for col, j in enumerate(qs[lo:hi]):
                         d = dist[:, col]
                         kth = np.partition(d, kk - 1)[kk - 1]
-                        sel = np.flatnonzero(d <= kth)
+                        sel = np.flatnonzero(d <= kth + 10.0**-TIE_PLACES)
                         best[j] = _merge_best(best[j], d[sel], ids[rows[sel]], ts[rows[sel]], k)
         out = ([], [], [], [])
         for j, b in enumerate(best):

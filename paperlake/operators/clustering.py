@@ -42,8 +42,8 @@ def unit_vectors(vectors: DataFrame, vec_col: str = "embedding", out_col: str =
 
 
 def default_k(n: int) -> int:
-    """About sqrt(n / 2) clusters, at least 2 and at most 256."""
-    return int(min(256, max(2, round(math.sqrt(max(n, 1) / 2)))))
+    """About sqrt(n / 2) clusters, at least 2."""
+    return max(2, round(math.sqrt(max(n, 1) / 2)))
 
 
 def fit_centroids(
@@ -52,19 +52,10 @@ def fit_centroids(
     seed: int = 42,
     max_iter: int = 20,
     unit_col: str = "unit",
-    max_train_rows: int | None = None,
 ) -> np.ndarray:
-    """Cluster centres of unit vectors; only the k centres reach the driver.
-
-    With ``max_train_rows`` the centres are trained on a seeded random sample
-    of about that many rows, as an index needs only representative centres.
-    """
+    """Cluster centres of all unit vectors; only the k centres reach the driver."""
     from paperlake.session import durable
 
-    if max_train_rows is not None:
-        n = units.count()
-        if n > max_train_rows:
-            units = units.sample(fraction=max_train_rows / n, seed=seed)
     features = durable(units.select(array_to_vector(unit_col).alias("features")))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(features)
     return np.asarray([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()])

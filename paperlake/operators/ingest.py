@@ -187,11 +187,3 @@ def partition_manifest(lake: DataFrame) -> DataFrame:
         .groupBy("lake_category", "lake_month")
         .agg(F.count(F.lit(1)).alias("records"))
     )
-
-
-def manifest_months(manifest: DataFrame) -> list[int]:
-    """Distinct months of a manifest, ascending: the months a per-month load visits.
-
-    The list is bounded by the calendar (at most twelve a year), not by the data.
-    """
-    return [r[0] for r in manifest.select("lake_month").distinct().orderBy("lake_month").collect()]

@@ -50,7 +50,12 @@ def int_papers_categories(stg: DataFrame, taxonomy: DataFrame) -> DataFrame:
         F.col("name").alias("category_name"),
     )
     # Repeated codes in a broken seed would multiply papers; keep one row per code.
-    dim = dim.where(F.col("_category_id").isNotNull()).dropDuplicates(["_category_id"])
+    dim = (
+        dim.where(F.col("_category_id").isNotNull())
+        .groupBy("_category_id")
+        .agg(F.min(F.struct("category_group", "category_name")).alias("first"))
+        .select("_category_id", "first.*")
+    )
     joined = stg.join(
         broadcast_if_small(dim, TAXONOMY_BROADCAST_ROWS),
         stg["primary_category"] == F.col("_category_id"),

@@ -125,12 +125,16 @@ def cosine_similarity(queries: DataFrame, vectors: DataFrame, block_rows: int =
     return out.select("query_id", "arxiv_id", F.timestamp_micros("ts").alias("embedded_at"), "similarity")
 
 
+# Equal vectors get distances that differ in the last places, by where they stand in a batch.
+TIE_PLACES = 12
+
+
 def _merge_best(best, cand_d, cand_id, cand_ts, k):
     if best is not None:
         cand_d = np.concatenate([best[0], cand_d])
         cand_id = np.concatenate([best[1], cand_id])
         cand_ts = np.concatenate([best[2], cand_ts])
-    order = np.lexsort((cand_ts, cand_id, cand_d))[:k]
+    order = np.lexsort((cand_ts, cand_id, np.round(cand_d, TIE_PLACES)))[:k]
     return cand_d[order], cand_id[order], cand_ts[order]
 
 
@@ -151,7 +155,7 @@ def _topk_fn(bc, k: int):
                     j = lo + off
                     col = dist[:, off]
                     kth = np.partition(col, kk - 1)[kk - 1]
-                    sel = np.flatnonzero(col <= kth)
+                    sel = np.flatnonzero(col <= kth + 10.0**-TIE_PLACES)
                     best[j] = _merge_best(best[j], col[sel], ids[sel], ts[sel], k)
         out_q, out_id, out_ts, out_d = [], [], [], []
         for j, b in enumerate(best):
@@ -173,7 +177,7 @@ def _topk_fn(bc, k: int):
 
 def rank_hits(partial: DataFrame, k: int, key: str = "query_id") -> DataFrame:
     """Final top-k per query from partial top-k rows: distance, then arxiv_id, then embedded_at."""
-    w = Window.partitionBy(key).orderBy("distance", "arxiv_id", "ts")
+    w = Window.partitionBy(key).orderBy(F.round("distance", TIE_PLACES), "arxiv_id", "ts")
     return (
         partial.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)

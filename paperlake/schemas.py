@@ -30,11 +30,6 @@ SNAPSHOT_JSON = T.StructType([
     _f("update_date", S),
 ])
 
-# The same record as a table, with SQL-friendly names.
-SNAPSHOT_ENTRY = T.StructType([
-    T.StructField(f.name.replace("-", "_"), f.dataType, True) for f in SNAPSHOT_JSON.fields
-])
-
 FEED_RESULT = T.StructType([
     _f("short_id", S),
     _f("title", S),

@@ -24,8 +24,6 @@ from paperlake.schemas import PAPER, PAPER_FIELDS
 from paperlake.session import durable, path_exists, sized_partitions
 
 PARTITION = "pub_month"
-# Upper bound on how many months one merge may rewrite (a century of months).
-MAX_MONTHS = 1_200 * 10
 
 
 def with_pub_month(papers: DataFrame) -> DataFrame:
@@ -107,6 +105,9 @@ def merge_into_paper_table(
     one month: when its publication month changes, the old month is
     rewritten without it.
 
+    Rows without a usable publication date have no month to go to. They are
+    set aside in a Parquet folder beside the table, named ``<path>-undated``.
+
     For newer-only merges fed in batches, ``ties`` names tie-break columns of
     the source and ``tie_state_path`` a small keyed table remembering them
     for rows already merged, so equal (date_updated, version) rows resolve
@@ -114,6 +115,10 @@ def merge_into_paper_table(
     """
     tie_cols = list(ties) if (only_if_newer and tie_state_path) else []
     src = durable(with_pub_month(source.select(*PAPER_FIELDS, *tie_cols)))
+    undated = src.where(F.col(PARTITION).isNull())
+    if not undated.isEmpty():
+        undated.select(*PAPER_FIELDS).write.mode("append").parquet(f"{path.rstrip('/')}-undated")
+        src = src.where(F.col(PARTITION).isNotNull())
     if not path_exists(spark, path):
         write_paper_table(src, path, mode="overwrite")
         return sorted(r[0] for r in src.select(PARTITION).distinct().collect())
@@ -135,10 +140,8 @@ def merge_into_paper_table(
     src_months = src.select(PARTITION).distinct().select(
         PARTITION, F.lit(0).cast("bigint").alias("hit"), F.lit(0).cast("bigint").alias("rows"), F.lit(True).alias("from_source")
     )
-    facts = per_month.unionByName(src_months).limit(2 * MAX_MONTHS + 1).collect()
+    facts = per_month.unionByName(src_months).collect()
     months = sorted({r[0] for r in facts})
-    if len(months) > MAX_MONTHS:
-        raise ValueError(f"a merge may rewrite at most {MAX_MONTHS} months")
     if not months:
         return []
     in_source = {r[0] for r in facts if r[3]}

@@ -33,10 +33,14 @@ def parse_snapshot_lines(lines: DataFrame, value_col: str = "value") -> DataFram
     ``report_no`` spelled with underscores, after any other input columns.
     """
     trimmed = text.strip_ws(value_col)
-    parsed = lines.withColumn("_json", F.when(trimmed.startswith("{"), F.try_parse_json(trimmed)))
+    # The parser stops after the first value, so text behind the object only shows inside brackets: a
+    # comma and another value breaks the one kind, anything else both.
+    member = F.try_parse_json(F.concat(F.lit('{"line":'), trimmed, F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), trimmed, F.lit("]")))
+    parsed = lines.withColumn("_json", F.when(trimmed.startswith("{") & element.isNotNull(), member))
     kept = parsed.where(F.col("_json").isNotNull())
     fields = [
-        F.try_variant_get(F.col("_json"), f"$['{f.name}']", _field_type(f.dataType)).alias(f.name.replace("-", "_"))
+        F.try_variant_get(F.col("_json"), f"$.line['{f.name}']", _field_type(f.dataType)).alias(f.name.replace("-", "_"))
         for f in SNAPSHOT_JSON.fields
     ]
     others = [c for c in lines.columns if c != value_col]

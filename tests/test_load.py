@@ -69,6 +69,15 @@ def test_upsert_replaces_even_with_older_rows(spark, scratch):
     assert [(r.version, r.doi) for r in rows] == [(1, None)]
 
 
+def test_upsert_sets_undated_rows_aside(spark, scratch):
+    path = f"{scratch}/papers"
+    paper_table.write_paper_table(papers_df(spark, [paper("p", "2022-01-10")]), path)
+    undated = (*paper("q", "2022-02-01")[:10], None, None, None, None, False, False)
+    paper_table.merge_into_paper_table(spark, path, papers_df(spark, [undated, paper("r", "2022-03-01")]))
+    assert sorted(r.arxiv_id for r in paper_table.read_paper_table(spark, path).collect()) == ["p", "r"]
+    assert [r.arxiv_id for r in spark.read.parquet(f"{path}-undated").collect()] == ["q"]
+
+
 def test_upsert_moves_a_paper_between_months(spark, scratch):
     path = f"{scratch}/papers"
     paper_table.write_paper_table(papers_df(spark, [paper("p", "2022-01-10"), paper("q", "2022-03-01")]), path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from paperlake.operators import ingest
 from paperlake.plans import lake as lake_jobs
 from paperlake.schemas import LAKE_FIELDS, TAXONOMY
+from paperlake.session import configure
 from paperlake.sources import lake, seeds, snapshot
 
 
@@ -55,7 +56,22 @@ def test_lake_path_parsing(spark):
     ]
     df = spark.createDataFrame([(p,) for p in paths], "source_path string")
     got = [(r.lake_category, r.lake_month) for r in lake.with_partition_keys(df).collect()]
-    assert got == [("cs.CV", 202203), (None, None), (None, None), (None, None), ("cs.RO", 202204), (None, None)]
+    assert got == [("cs.CV", 202203), (None, None), (None, None), (None, None), (None, None), (None, None)]
+
+
+def test_snapshot_lines_with_text_behind_the_object_are_skipped(spark):
+    # Made-up lines; only the first and the last are one JSON object each.
+    lines = ['{"id":"1","title":"a"}', '{"id":"2"} xyz', '{"id":"3"}{"id":"4"}', '{"id":"5"},{"id":"6"}', '{"id":"7"}]',
+             '{"id":"8"}}', '{"id":"9"},"x":1', '{"id":"0","title":"b","title":"b"}']
+    table = configure(spark).createDataFrame([(v,) for v in lines], "value string")
+    assert [(r.id, r.title) for r in snapshot.parse_snapshot_lines(table).collect()] == [("1", "a"), ("0", "b")]
+
+
+def test_partition_folder_replaces_flat_file(spark, scratch):
+    write_lines(f"{scratch}/raw/papers/cs.CV/202203.ndjson", [record("old")])
+    write_lines(f"{scratch}/raw/papers/cs.CV/202204.ndjson", [record("other")])
+    write_lines(f"{scratch}/raw/papers/lake_category=cs.CV/lake_month=202203/part-0.json", [record("new")])
+    assert sorted(r.arxiv_id for r in lake.read_lake(spark, scratch).collect()) == ["new", "other"]
 
 
 def test_lake_write_round_trip_with_nulls(spark, scratch):

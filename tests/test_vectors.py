@@ -163,3 +163,18 @@ def test_recall_guard_skips_far_clusters(spark):
     exact = {(r.query_id, r.arxiv_id) for r in similarity.vector_search(qdf, vdf, 10).collect()}
     assert got == exact
     assert index.scanned_fraction < 0.5
+
+
+def test_equal_vectors_rank_by_id_however_they_are_stored(spark):
+    rng = np.random.default_rng(11)
+    same, query = rng.normal(size=768), rng.normal(size=768)
+    others = rng.normal(size=(40, 768))
+    when = dt.datetime(2026, 1, 1)
+    rows = [(f"n{i:02}", v.tolist(), when) for i, v in enumerate(others)]
+    for i, name in enumerate(("c", "a", "b")):
+        rows.insert(13 * i, (name, same.tolist(), when))
+    vectors = spark.createDataFrame(rows, "arxiv_id string, embedding array<double>, embedded_at timestamp")
+    queries = spark.createDataFrame([(1, (same + 0.1 * query).tolist())], "query_id long, embedding array<double>")
+    for parts in (1, 3, 7):
+        hits = similarity.vector_search(queries, vectors.repartition(parts), k=3).orderBy("rank").collect()
+        assert [h.arxiv_id for h in hits] == ["a", "b", "c"]
