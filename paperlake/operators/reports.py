@@ -159,3 +159,29 @@ def keyword_trend(keywords: DataFrame, papers: DataFrame) -> DataFrame:
     years = papers.select("arxiv_id", F.col("submission_year").alias("year"))
     tagged = keywords.select("arxiv_id", "keyword").join(years, "arxiv_id", "inner")
     return tagged.groupBy("keyword", "year").agg(F.count_distinct("arxiv_id").alias("papers"))
+
+
+# Owner and name of a repository link, whatever follows the name.
+_REPOSITORY = r"(?i)github\.com/([a-z0-9-]+/[a-z0-9._-]+)"
+
+
+def _repositories(text_col: str) -> F.Column:
+    """Distinct owner/name links of a text in lower case, without final dots and one final ``.git``."""
+    links = F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(_REPOSITORY), F.lit(1))
+    names = F.transform(links, lambda n: F.regexp_replace(F.regexp_replace(F.lower(n), r"\.+\z", ""), r"\.git\z", ""))
+    return F.array_distinct(F.filter(names, lambda n: ~F.endswith(n, F.lit("/"))))
+
+
+def code_repositories(papers: DataFrame) -> DataFrame:
+    """Code repositories that each paper links to, and whether its comment or abstract does.
+
+    One row per paper and repository. Papers without a link give no row. It is
+    a single pass over the papers, without a shuffle.
+    """
+    found = papers.select("arxiv_id", _repositories("comment").alias("of_comment"), _repositories("abstract").alias("of_abstract"))
+    return found.select("*", F.explode(F.array_union("of_comment", "of_abstract")).alias("repository")).select(
+        "arxiv_id",
+        "repository",
+        F.array_contains("of_comment", F.col("repository")).alias("in_comment"),
+        F.array_contains("of_abstract", F.col("repository")).alias("in_abstract"),
+    )

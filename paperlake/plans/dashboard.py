@@ -154,3 +154,8 @@ SELECT k.keyword, p.submission_year AS year, count(DISTINCT k.arxiv_id) AS paper
 FROM paper_keywords k JOIN papers_current p USING (arxiv_id)
 GROUP BY 1, 2
 """
+
+
+def code_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code repositories linked from the comment or abstract of each stored paper."""
+    return reports.code_repositories(read_table(spark, tables_dir, "papers_current"))
