@@ -60,29 +60,33 @@ def data_test_failures(tests: Iterable[tuple[str, DataFrame, str, str]]) -> Data
     """Failure count per declared test; every test is reported, passing or not.
 
     not_null counts rows whose value is null; unique counts distinct non-null
-    values that occur more than once.
+    values that occur more than once. A relation is read once for each column
+    tested for uniqueness, and the first of these passes counts all its nulls.
     """
-    frames = []
+    relations: dict[str, tuple[DataFrame, dict[str, list[str]]]] = {}
     for relation, df, column, test in tests:
-        if test == "not_null":
-            failures = df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-        elif test == "unique":
-            failures = (
-                df.where(F.col(column).isNotNull())
-                .groupBy(column)
-                .agg(F.count(F.lit(1)).alias("n"))
-                .agg(F.count_if(F.col("n") > 1).alias("failures"))
-            )
-        else:
+        if test not in ("not_null", "unique"):
             raise ValueError(f"unknown data test {test!r}")
-        frames.append(
-            failures.select(
-                F.lit(relation).alias("relation"),
-                F.lit(column).alias("column_name"),
-                F.lit(test).alias("test"),
-                F.col("failures").cast("bigint").alias("failures"),
-            )
-        )
+        columns = relations.setdefault(relation, (df, {"not_null": [], "unique": []}))[1]
+        columns[test].append(column)
+    frames = []
+    for relation, (df, columns) in relations.items():
+        nulls = columns["not_null"]
+        for key in columns["unique"] or [None]:
+            null_rows = [F.count_if(F.col(c).isNull()).alias(f"nulls_{i}") for i, c in enumerate(nulls)]
+            results = [(c, "not_null", F.sum(f"nulls_{i}")) for i, c in enumerate(nulls)]
+            if key is None:
+                counts = df.agg(*null_rows)
+            else:
+                counts = df.groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("n"), *null_rows)
+                results.append((key, "unique", F.count_if(F.col("key").isNotNull() & (F.col("n") > 1))))
+            wide = counts.agg(*[F.coalesce(n, F.lit(0)).cast("bigint").alias(f"r{i}") for i, (_, _, n) in enumerate(results)])
+            rows = [
+                F.struct(F.lit(c).alias("column_name"), F.lit(test).alias("test"), F.col(f"r{i}").alias("failures"))
+                for i, (c, test, _) in enumerate(results)
+            ]
+            frames.append(wide.select(F.lit(relation).alias("relation"), F.inline(F.array(*rows))))
+            nulls = []
     return _union(frames)
 
 

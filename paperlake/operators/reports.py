@@ -69,16 +69,12 @@ def embedding_coverage(fct: DataFrame, embeddings: DataFrame) -> DataFrame:
 
 
 def embedding_preview(embeddings: DataFrame, n: int = 5) -> DataFrame:
-    """A peek at ``n`` stored embedding rows, the smallest ids first for repeatability."""
-    return (
-        embeddings.select(
-            "arxiv_id",
-            "keywords",
-            F.size("embedding").alias("embedding_dim"),
-            "embedded_at",
-        )
-        .orderBy("arxiv_id", "embedded_at")
-        .limit(n)
+    """A peek at any ``n`` stored embedding rows; only as many are read as are shown."""
+    return embeddings.limit(n).select(
+        "arxiv_id",
+        "keywords",
+        F.size("embedding").alias("embedding_dim"),
+        "embedded_at",
     )
 
 

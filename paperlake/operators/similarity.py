@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.functions import dates, text
+from paperlake.session import broadcast_if_small, durable
 
 NORM_GUARD = 1e-10
 # Rows of the small side broadcast per pass: 4,096 x 768 doubles is 25 MB.
@@ -271,9 +272,11 @@ def keyword_top_n(
 def search_hydrate(hits: DataFrame, papers: DataFrame) -> DataFrame:
     """Join top-k hits to paper metadata after the top-k; hits of unknown papers drop out.
 
-    The hits are queries times k rows; Spark broadcasts them when its runtime
-    statistics show them small, and shuffles otherwise.
+    The hits are queries times k rows. They are stored first, so that the search
+    runs once, and broadcast if a count proves them small. The papers, with their
+    abstracts, are then not shuffled.
     """
+    hits = broadcast_if_small(durable(hits))
     meta = papers.select(
         "arxiv_id",
         "title",

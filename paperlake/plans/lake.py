@@ -65,14 +65,18 @@ def feed_to_lake(
     window_lo: str = "202610010000",
     window_hi: str = "202610312359",
     force: bool = True,
+    max_results: int = 0,
 ) -> DataFrame:
     """Land one submission window in the lake, one file per queried category, named for the start month.
 
     Forced, each partition with results is replaced whole; a category without
     results writes nothing and keeps its old partition. Unforced, existing
-    partitions are skipped. Returns the records written.
+    partitions are skipped. ``max_results`` lands only so many papers per
+    category, the earliest submitted; 0 lands all. Returns the records written.
     """
     records = feed_window_records(feed, categories, window_lo, window_hi)
+    if max_results:
+        records = ingest.feed_earliest_n(records, max_results).drop("rank")
     existing = lake.existing_partitions(spark, lake_root)
     return lake.lake_write_missing(records, existing, lake_root, force)
 
@@ -101,7 +105,8 @@ def month_to_date_refresh(
     lo, hi = month_window(run_date)
     feed_to_lake(spark, feed, lake_root, categories, lo, hi, force=True)
     month = int(lo[:6])
-    load_jobs.load_month(spark, lake.read_lake(spark, lake_root), table_path, month, categories, run_date)
+    landed = lake.read_lake(spark, lake_root, categories, month, month)
+    load_jobs.load_month(spark, landed, table_path, month, categories, run_date)
     papers = paper_table.read_paper_table(spark, table_path)
     materialize(spark, papers, taxonomy, marts_root)
     return paper_table.read_paper_table(spark, table_path)
@@ -126,7 +131,7 @@ def snapshot_backfill(
     second run, or a run restarted after any step, gives the same table.
     """
     snapshot_to_lake(spark, entries, lake_root, categories, period, force)
-    lake_rows = durable(lake.read_lake(spark, lake_root))
+    lake_rows = lake.read_lake(spark, lake_root, categories, *period)
     load_jobs.load_range(spark, lake_rows, table_path, categories, period[0], period[1], run_date, bulk)
     papers = paper_table.read_paper_table(spark, table_path)
     materialize(spark, papers, taxonomy, marts_root)

@@ -6,22 +6,26 @@ category's rows sit together and Parquet min/max statistics skip the rest; a
 month holding a third of all papers is split across many tasks instead of one.
 
 Merges rewrite only the months they touch: the months of the source rows plus
-the months of the stored rows they replace. Spark's dynamic partition overwrite
-swaps those months in when the write job commits; a month the merge leaves
-without rows is overwritten with an empty file set. The swap assumes one
-writer at a time and is not atomic across months, but a merge repeated after a
-failure finds and rewrites whatever months still hold old rows.
+the months of the stored rows they replace. The new months are first written in
+full to a folder beside the table, ``<path>-merges``. Then Spark's dynamic
+partition overwrite swaps them in; a month the merge leaves without rows is
+overwritten with an empty file set. The swap assumes one writer at a time and
+deletes old months before it moves the new ones in, so a merge that is stopped
+there leaves months missing. The next merge finds the stored rows and finishes
+the swap before it starts its own.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.functions import dates
 from paperlake.operators.load import newest_per_id
 from paperlake.schemas import PAPER, PAPER_FIELDS
-from paperlake.session import durable, path_exists, sized_partitions
+from paperlake.session import durable, list_files, path_exists, sized_partitions
 
 PARTITION = "pub_month"
 
@@ -74,14 +78,62 @@ def _read_tie_state(spark: SparkSession, path: str, tie_schema):
     return spark.read.schema(schema).parquet(path)
 
 
-def _write_tie_state(spark: SparkSession, path: str, state, winners, tie_cols) -> None:
-    """Keep tie keys of every stored row that came from the batched source; drop the others."""
+def _next_tie_state(state: DataFrame, winners: DataFrame, tie_cols: list[str]) -> DataFrame:
+    """Tie keys of every stored row that came from the batched source; those of other rows are dropped."""
     decided = winners.select("arxiv_id")
     kept = state.join(decided, "arxiv_id", "left_anti")
     fresh = winners.where(F.col("_incoming") == 1).select("arxiv_id", *tie_cols)
     earlier = winners.where(F.col("_incoming") == 0).join(state, "arxiv_id", "left_semi").select("arxiv_id", *tie_cols)
-    new_state = durable(kept.unionByName(fresh).unionByName(earlier))
-    new_state.write.mode("overwrite").parquet(path)
+    return kept.unionByName(fresh).unionByName(earlier)
+
+
+def _stage_merge(spark: SparkSession, path: str, merged: DataFrame, months: list[int], ties: DataFrame | None) -> str:
+    """Write all that a merge will change beside the table; the list of months comes last and marks it complete."""
+    staged = f"{path.rstrip('/')}-merges/{uuid.uuid4().hex}"
+    with_pub_month(merged).write.parquet(f"{staged}/rows")
+    if ties is not None:
+        ties.write.parquet(f"{staged}/ties")
+    spark.createDataFrame([(m,) for m in months], "month int").write.parquet(f"{staged}/months")
+    return staged
+
+
+def _swap_in(spark: SparkSession, path: str, staged: str, tie_state_path: str | None) -> None:
+    """Replace the months of a staged merge in the table. Doing it twice gives the same table."""
+    rows = spark.read.schema(_stored_schema()).parquet(f"{staged}/rows")
+    (
+        _clustered(rows)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION)
+        .parquet(path)
+    )
+    months = {r[0] for r in spark.read.schema("month int").parquet(f"{staged}/months").collect()}
+    empty = spark.createDataFrame([], PAPER)
+    for month in sorted(months - {r[0] for r in rows.select(PARTITION).distinct().collect()}):
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION}={month}")
+    if tie_state_path and path_exists(spark, f"{staged}/ties"):
+        spark.read.parquet(f"{staged}/ties").write.mode("overwrite").parquet(tie_state_path)
+
+
+def finish_stopped_merges(spark: SparkSession, path: str, tie_state_path: str | None = None) -> int:
+    """Swap in merges that were stopped after they had been staged; return how many there were.
+
+    Their folders stay, marked as done, since another run made them.
+    """
+    root = f"{path.rstrip('/')}-merges"
+    marks = {tuple(f.split("/")[-3:]) for f in list_files(spark, root)}
+    staged = {run for run, part, name in marks if (part, name) == ("months", "_SUCCESS")}
+    done = {run for run, part, name in marks if (part, name) == ("done", "_SUCCESS")}
+    for run in sorted(staged - done):
+        _swap_in(spark, path, f"{root}/{run}", tie_state_path)
+        spark.createDataFrame([], "month int").write.parquet(f"{root}/{run}/done")
+    return len(staged - done)
+
+
+def _remove_own(spark: SparkSession, staged: str) -> None:
+    """Remove the folder of a merge that this run staged and swapped in."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staged)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def partition_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -122,64 +174,29 @@ def merge_into_paper_table(
     if not path_exists(spark, path):
         write_paper_table(src, path, mode="overwrite")
         return sorted(r[0] for r in src.select(PARTITION).distinct().collect())
+    finish_stopped_merges(spark, path, tie_state_path)
 
     stored = spark.read.schema(_stored_schema()).parquet(path)
     src_ids = src.select("arxiv_id")
-    # One aggregate over the stored (id, month) pairs finds, per month, how
-    # many rows the source replaces and how many it holds; months of the
-    # source are added to the result.
-    flagged = stored.select("arxiv_id", PARTITION).join(
-        src_ids.withColumn("_hit", F.lit(True)), "arxiv_id", "left"
-    )
-    per_month = (
-        flagged.groupBy(PARTITION)
-        .agg(F.count_if(F.col("_hit").isNotNull()).alias("hit"), F.count(F.lit(1)).alias("rows"))
-        .where(F.col("hit") > 0)
-        .select(PARTITION, "hit", "rows", F.lit(False).alias("from_source"))
-    )
-    src_months = src.select(PARTITION).distinct().select(
-        PARTITION, F.lit(0).cast("bigint").alias("hit"), F.lit(0).cast("bigint").alias("rows"), F.lit(True).alias("from_source")
-    )
-    facts = per_month.unionByName(src_months).collect()
-    months = sorted({r[0] for r in facts})
+    replaced = stored.select("arxiv_id", PARTITION).join(src_ids, "arxiv_id", "left_semi").select(PARTITION)
+    months = sorted(r[0] for r in replaced.union(src.select(PARTITION)).distinct().collect())
     if not months:
         return []
-    in_source = {r[0] for r in facts if r[3]}
-    fully_replaced = {r[0] for r in facts if not r[3] and r[1] == r[2]}
 
     affected = stored.where(F.col(PARTITION).isin(months)).select(*PAPER_FIELDS)
+    ties_now = None
     if tie_cols:
         state = _read_tie_state(spark, tie_state_path, src.select(*tie_cols).schema)
         keyed = affected.join(state, "arxiv_id", "left")
         winners = durable(newest_per_id(keyed, src.select(*PAPER_FIELDS, *tie_cols), tuple(tie_cols)))
-        _write_tie_state(spark, tie_state_path, state, winners, tie_cols)
+        ties_now = _next_tie_state(state, winners, tie_cols)
         merged = winners.select(*PAPER_FIELDS)
     elif only_if_newer:
-        merged = newest_per_id(affected, src.select(*PAPER_FIELDS))
-    else:
-        kept = affected.join(src_ids, "arxiv_id", "left_anti")
-        merged = kept.unionByName(src.select(*PAPER_FIELDS))
-
-    # A month whose every stored row was replaced and which gains no source row
-    # is left empty. Newer-only merges may keep stored rows, so there the
-    # months are read off the merged rows, before the table changes.
-    if only_if_newer:
-        present = {r[0] for r in with_pub_month(merged.select("arxiv_id", "date_published")).select(PARTITION).distinct().collect()}
-        emptied = [m for m in months if m not in present]
+        merged = newest_per_id(affected, src.select(*PAPER_FIELDS)).select(*PAPER_FIELDS)
     else:
-        emptied = sorted(fully_replaced - in_source)
+        merged = affected.join(src_ids, "arxiv_id", "left_anti").unionByName(src.select(*PAPER_FIELDS))
 
-    # Dynamic partition overwrite: tasks read the old files of the affected
-    # months and write new ones; the months are swapped in only when the job
-    # commits, so reading and replacing them in one job is safe.
-    (
-        _clustered(with_pub_month(merged))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
-    empty = spark.createDataFrame([], PAPER)
-    for m in emptied:
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION}={m}")
+    staged = _stage_merge(spark, path, merged, months, ties_now)
+    _swap_in(spark, path, staged, tie_state_path)
+    _remove_own(spark, staged)
     return months
