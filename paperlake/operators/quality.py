@@ -139,3 +139,26 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return cols.join(F.broadcast(counts), "table_name").select(
         "table_name", "position", "column_name", "data_type", "mode", "row_count"
     )
+
+
+def load_gaps(received: DataFrame, lake_ids: DataFrame, table_ids: DataFrame) -> DataFrame:
+    """Received papers that are missing further on, per source, category and month.
+
+    ``received`` has source, lake_category, lake_month and arxiv_id, repeats
+    allowed. A paper found anywhere in the lake (or the paper table) is not
+    missing there. Groups without gaps show 0.
+    """
+    keys = ["source", "lake_category", "lake_month"]
+    papers = received.select(*keys, "arxiv_id").where(F.col("arxiv_id").isNotNull()).distinct()
+    in_lake = lake_ids.select("arxiv_id").distinct().withColumn("in_lake", F.lit(True))
+    in_table = table_ids.select("arxiv_id").distinct().withColumn("in_table", F.lit(True))
+    return (
+        papers.join(in_lake, "arxiv_id", "left")
+        .join(in_table, "arxiv_id", "left")
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("received"),
+            F.count_if(F.col("in_lake").isNull()).alias("missing_in_lake"),
+            F.count_if(F.col("in_table").isNull()).alias("missing_in_table"),
+        )
+    )

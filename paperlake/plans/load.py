@@ -102,3 +102,33 @@ def upsert_source(lake_rows: DataFrame, run_date=RUN_DATE) -> DataFrame:
     """The deduplicated batch of every lake row, as the stand-alone upsert takes it."""
     enriched = load.enrich_papers(lake_rows, run_date)
     return load.dedupe_latest(load.conform_schema(enriched, keep=("source_path", ORDINAL)))
+
+
+def revision_candidates(entries: DataFrame, feed: DataFrame, categories: Iterable[str] = CATEGORIES, run_date=RUN_DATE) -> DataFrame:
+    """The newest version of every paper that either source holds, whatever its month, as paper-table rows."""
+    cats = list(categories)
+    listed = F.arrays_overlap("all_categories", F.array(*[F.lit(c) for c in cats]))
+    both = ingest.union_sources(
+        ingest.snapshot_normalize(entries, cats, 0, 999912), ingest.feed_normalize(feed).where(listed)
+    )
+    rows = load.conform_schema(load.enrich_papers(both, run_date), keep=("source",))
+    return load.dedupe_latest(rows, tie_breaks=("source",))
+
+
+def sync_revisions(spark: SparkSession, candidates: DataFrame, table_path: str) -> DataFrame:
+    """Bring late arrivals and revisions into the paper table; return one row per changed paper.
+
+    A paper is inserted if the table lacks it, and replaced by a later update
+    date, or the same one with a higher version. Only changed papers are merged,
+    so only their months are rewritten, and a second run changes nothing.
+    """
+    paper_table.finish_stopped_merges(spark, table_path)
+    stored = paper_table.read_paper_table(spark, table_path).select(
+        "arxiv_id", F.col("version").alias("old_version"), F.col("date_updated").alias("old_date_updated"), F.lit(True).alias("known")
+    )
+    # A missing date is the oldest; a struct compares its fields in turn, nulls first.
+    newer = F.struct("date_updated", "version") > F.struct("old_date_updated", "old_version")
+    changed = durable(candidates.join(stored, "arxiv_id", "left").where(F.col("known").isNull() | newer))
+    paper_table.merge_into_paper_table(spark, table_path, changed)
+    action = F.when(F.col("known"), "updated").otherwise("inserted").alias("action")
+    return changed.select("arxiv_id", action, "old_version", "old_date_updated", "version", "date_updated")

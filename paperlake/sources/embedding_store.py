@@ -57,3 +57,35 @@ def replace_tables(keyword_rows: DataFrame, embedding_rows: DataFrame, keyword_p
     stamp = F.lit(run_ts).cast("timestamp")
     keyword_rows.withColumn("extracted_at", stamp).select(*PAPER_KEYWORDS.fieldNames()).write.mode("overwrite").parquet(keyword_path)
     embedding_rows.withColumn("embedded_at", stamp).select(*PAPER_EMBEDDINGS.fieldNames()).write.mode("overwrite").parquet(embedding_path)
+
+
+def compact(embedding_rows: DataFrame, keyword_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the rows that retries and backfills left behind: (embeddings, keywords).
+
+    Of each paper the latest embedding row stays. Of each of its keywords one
+    keyword row stays: that of the same run, else the latest. Rows stay whole.
+    """
+    whole = F.struct(*embedding_rows.columns)
+    newest = F.struct("embedded_at", "model_version", "keywords")
+    embeddings = embedding_rows.groupBy("arxiv_id").agg(F.max_by(whole, newest).alias("r")).select("r.*")
+    wanted = embeddings.select("arxiv_id", "embedded_at", F.explode(F.array_distinct("keywords")).alias("keyword"))
+    best = F.struct(F.col("extracted_at") == F.col("embedded_at"), "extracted_at", "score")
+    keywords = (
+        keyword_rows.join(wanted, ["arxiv_id", "keyword"])
+        .groupBy("arxiv_id", "keyword")
+        .agg(F.max_by(F.struct(*keyword_rows.columns), best).alias("r"))
+        .select("r.*")
+    )
+    return embeddings, keywords
+
+
+def write_compacted(spark: SparkSession, keyword_path: str, embedding_path: str, new_keyword_path: str, new_embedding_path: str) -> None:
+    """Write compacted copies of both tables to new folders.
+
+    The old tables stay as they are until readers have moved over, so a run
+    that is stopped loses no vector.
+    """
+    embeddings, _ = compact(read_embeddings(spark, embedding_path), read_keywords(spark, keyword_path))
+    embeddings.write.parquet(new_embedding_path)
+    _, keywords = compact(spark.read.schema(PAPER_EMBEDDINGS).parquet(new_embedding_path), read_keywords(spark, keyword_path))
+    keywords.write.parquet(new_keyword_path)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from xml.etree.ElementTree import Element, ParseError, fromstring
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,3 +50,62 @@ def read_feed_pages(spark: SparkSession, path: str, query_category: str | None =
         F.col("_metadata.file_modification_time").alias("fetched_at"),
         F.monotonically_increasing_id().alias(ORDINAL),
     )
+
+
+_RESULT = (
+    "position int, short_id string, title string, summary string, authors array<string>, primary_category string, "
+    "categories array<string>, published string, updated string, doi string, journal_ref string, comment string"
+)
+_TEXTS = ("title", "summary", "published", "updated", "doi", "journal_ref", "comment")
+
+
+def _trimmed(value: str | None) -> str | None:
+    return (value or "").strip(" \t\r\n") or None
+
+
+def _children(element: Element, name: str) -> list[Element]:
+    return [child for child in element if child.tag.rpartition("}")[2] == name]
+
+
+def _text(element: Element, name: str) -> str | None:
+    found = _children(element, name)
+    return _trimmed("".join(found[0].itertext())) if found else None
+
+
+def page_results(body: str | None) -> list[dict] | None:
+    """The results on one page in order; None if the page is not well-formed XML.
+
+    Entries whose id has no ``/abs/`` are error notices. They are left out but
+    count towards the positions.
+    """
+    try:
+        page = fromstring(body or "")
+    except (ParseError, UnicodeError):
+        return None
+    results = []
+    for position, entry in enumerate(_children(page, "entry"), 1):
+        _, mark, short_id = (_text(entry, "id") or "").partition("/abs/")
+        if mark:
+            terms = [_trimmed(c.get("term")) for c in _children(entry, "category")]
+            primary = [_trimmed(c.get("term")) for c in _children(entry, "primary_category")]
+            results.append(
+                {name: _text(entry, name) for name in _TEXTS}
+                | {"position": position, "short_id": _trimmed(short_id), "categories": terms}
+                | {"primary_category": primary[0] if primary else None}
+                | {"authors": [_text(a, "name") for a in _children(entry, "author")]}
+            )
+    return results
+
+
+def parse_feed_pages(pages: DataFrame, body_col: str = "body") -> DataFrame:
+    """Saved pages with their ``results``, an array that is null where a page is not well-formed.
+
+    Unlike :func:`read_feed_pages`, a broken page does not stop the job. One
+    broken place voids a whole page, so each is parsed as one document.
+    """
+
+    @F.pandas_udf(f"array<struct<{_RESULT}>>")
+    def parse(bodies: pd.Series) -> pd.Series:
+        return bodies.map(page_results)
+
+    return pages.withColumn("results", parse(body_col)).drop(body_col)
