@@ -16,6 +16,8 @@ from paperlake.session import durable
 
 DAMPING = 0.85
 ROUNDS = 10
+# Names directly below a domain up to which they count as one site.
+SITE_NAMES = 4
 _LINK = r"""(?i)\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -67,40 +69,48 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     return pages.join(by_host, "host", "left").withColumns({"rule": best["rule"], "ruled": best["verdict"]}).drop("_rules")
 
 
-def host_links(pages: DataFrame) -> DataFrame:
-    """Links between hosts: source, target and weight, the number of links.
+def host_ways(pages: DataFrame) -> DataFrame:
+    """Ways that trust and distrust take between hosts: kind, host, to and weight, the number of links.
 
-    A host and the domain above it count as linked to each other once, so that
-    what is known of a site reaches its subdomains even without links.
+    Trust follows links, distrust goes against them. Both also pass from a
+    domain to the hosts below it, so that what is known of a site reaches its
+    subdomains even without links. They pass upwards, and so on to its other
+    subdomains, only if the domain has at most ``SITE_NAMES`` names directly
+    below it: with more, these may be unrelated sites that share a provider.
     """
     linked = pages.select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("to"))
-    above = pages.select("host").distinct().select("host", F.explode(_domains(F.col("host"))).alias("lower"))
-    above = above.select("lower", F.regexp_extract("lower", r"^[^.]*\.(.*\..*)$", 1).alias("upper")).where("upper != ''").distinct()
-    return (
+    links = (
         linked.groupBy(F.col("host").alias("source"), F.translate("to", _UPPER, _LOWER).alias("target"))
         .agg(F.count("*").alias("weight"))
-        .union(above.select("lower", "upper", F.lit(1)))
-        .union(above.select("upper", "lower", F.lit(1)))
-        .where("source != '' AND source != target")
+        .where("source != '' AND target != '' AND source != target")
+    )
+    above = pages.select("host").distinct().select(F.explode(_domains(F.col("host"))).alias("lower"))
+    above = above.select("lower", F.regexp_extract("lower", r"^[^.]*\.(.*\..*)$", 1).alias("upper")).where("upper != ''").distinct()
+    sites = above.groupBy("upper").count().where(F.col("count") <= SITE_NAMES).select("upper")
+    family = above.select(F.col("upper").alias("host"), F.col("lower").alias("to")).union(
+        above.join(sites, "upper", "left_semi").select("lower", "upper")
+    )
+    kinds = F.explode(F.array(F.lit("trust"), F.lit("distrust"))).alias("kind")
+    return (
+        links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "weight")
+        .union(links.select(F.lit("distrust"), "target", "source", "weight"))
+        .union(family.select(kinds, "host", "to", F.lit(1)))
     )
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread(ways: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Trust and distrust of every host that either reaches: host, trust, distrust.
 
-    ``seeds`` has host, trust and distrust: where each starts. Trust follows
-    ``links``, distrust goes against them.
+    ``seeds`` has host, trust and distrust: where each starts. Both are shares
+    of one total, so that a seed counts the same whichever kind it is.
     """
-    ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "weight").union(
-        links.select(F.lit("distrust"), "target", "source", "weight")
-    )
     total = ways.groupBy("kind", "host").agg(F.sum("weight").alias("total"))
     ways = durable(ways.join(total, ["kind", "host"]).select("kind", "host", "to", (F.col("weight") / F.col("total")).alias("share")))
     start = durable(
         seeds.select("host", F.expr("stack(2, 'trust', trust, 'distrust', distrust) AS (kind, rank)")).where("rank > 0")
     )
-    sums = start.groupBy("kind").agg(F.sum("rank").alias("sum"))
-    start = start.join(F.broadcast(sums), "kind").select("kind", "host", ((1 - DAMPING) * F.col("rank") / F.col("sum")).alias("rank"))
+    sums = start.agg(F.sum("rank").alias("sum"))
+    start = start.crossJoin(F.broadcast(sums)).select("kind", "host", ((1 - DAMPING) * F.col("rank") / F.col("sum")).alias("rank"))
     rank = start
     for i in range(rounds):
         moved = rank.join(ways, ["kind", "host"]).select("kind", F.col("to").alias("host"), (DAMPING * F.col("rank") * F.col("share")).alias("rank"))
@@ -126,7 +136,7 @@ def judge(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col:
     ruled = match_rules(read.drop("html"), rules)
     share = lambda verdict: F.avg((F.coalesce("ruled", F.lit("")) == verdict).cast("double"))
     seeds = ruled.where("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
-    found = durable(spread(host_links(read), seeds))
+    found = durable(spread(host_ways(read), seeds))
     zero = lambda name: F.coalesce(name, F.lit(0.0))
     return ruled.join(found, "host", "left").select(
         "page_id", "host", "path", "rule",

@@ -206,6 +206,22 @@ def test_url_rules_and_trust(spark):
     }
 
 
+def test_distrust_stays_with_its_site(spark):
+    # Made-up sites: many under one provider, two of them blocked, and one site with two names.
+    urls = ["http://bad.host.com/de/1", "http://worse.host.com/de/1", "http://bad.host.com/en/1"]
+    urls += [f"http://clean{i}.host.com/en/{i}" for i in range(6)] + ["http://www.shop.com/de/", "http://m.shop.com/en/"]
+    urls += [f"http://site{i}.org/" for i in range(9)]
+    # Links from three trusted sites outweigh one to a blocked one.
+    linked = {"http://site0.org/": "liked.net", "http://site1.org/": "liked.net", "http://site2.org/": "liked.net"}
+    urls.append("http://liked.net/")
+    linked["http://liked.net/"] = "worse.host.com"
+    pages = [(i, u, f'<a href="http://{linked[u]}/">' if u in linked else "") for i, u in enumerate(urls)]
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    found = url_filter.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), rules)
+    blocked = {urls[r.page_id] for r in found.where("verdict = 'block'").collect()}
+    assert blocked == {*urls[:3], "http://www.shop.com/de/", "http://m.shop.com/en/"}
+
+
 def test_fingerprints_locate_edits(spark):
     one = "First line. It goes on!\nSecond line\n\nLast"
     texts = [(one, one), (one, one.replace("Second", "Third")), (one, None), ("", None), ("a.b", "a.\nb")]
