@@ -48,15 +48,18 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Store the documents in an order that interleaves their sources by target weight."""
+    """Give every document its slot in an order that interleaves the sources by target weight."""
     ship_package(configure(spark))
-    return mixing.in_mix_order(mixing.mix(docs))
+    return mixing.mix(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 4,096."""
+    """Pack the documents' tokens into sequences of 4,096, numbered in the order of the mix.
+
+    The order comes from the slots, not from how the rows are stored.
+    """
     ship_package(configure(spark))
-    return packing.pack(docs, tokenizer_path(), capacity=4096, end_id=2)
+    return packing.pack(mixing.in_mix_order(docs), tokenizer_path(), capacity=4096, end_id=2)
 
 
 STAGES = [

@@ -185,6 +185,10 @@ def pack(
     and the pieces of a sequence leave no gap. All sequences are full but the
     last few, whose lengths are powers of two.
 
+    Sequences are numbered in the order of the partitions of ``docs`` and of the
+    rows in them, give or take the open windows. What the tasks leave over comes
+    last.
+
     ``tokenizer_path`` names a tokenizer file whose tokens end at white space.
     A null or empty text is packed as its end token alone. Repeated rows are
     packed each time. Other columns of ``docs`` are not read.

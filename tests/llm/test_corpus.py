@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paperlake.llm import (
     fingerprints, language, language_model, licenses, mixing, multi_index, packing, simhash, substrings, url_filter,
 )
@@ -159,6 +160,19 @@ def test_mix_stays_within_a_block_of_its_shares(docs, rows):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_first_sequences_follow_the_mix(spark, scratch):
+    # Made-up documents of 500 words: a source with four times the text of the other, so twice its weight.
+    table = spark.range(1500).selectExpr(
+        "id AS doc_id", "repeat('the ', 500) AS text", "if(id % 5 = 0, 'small', 'large') AS source"
+    )
+    # Rows are read again in another order than that in which they were stored.
+    mixed = corpus_pipeline.mix_sources(spark, table, scratch).repartition(5, "doc_id")
+    pieces = corpus_pipeline.pack_sequences(spark, mixed, scratch).toPandas()
+    first = pieces[pieces.sequence_id.isin(sorted(pieces.sequence_id.unique())[:90])]
+    small = first.length[first.doc_id % 5 == 0].sum() / first.length.sum()
+    assert small == pytest.approx(1 / 3, abs=0.08)
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 8))
