@@ -25,6 +25,8 @@ SAMPLE_ROWS = 10_000
 CELL_ROWS = 64
 # Vectors that live in one part of a cell; a fuller cell is split.
 PART_ROWS = 4096
+# Distances to cells held at once while ranks are counted; one vector's at least.
+RANKED_CELLS = 1 << 21
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -72,6 +74,22 @@ class MultiIndex:
         best = (near[0][:, i] + near[1][:, j]).argsort(1, kind="stable")[:, :visits]
         return np.take_along_axis(order[0], i[best], 1) * size + np.take_along_axis(order[1], j[best], 1)
 
+    def ranks(self, rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Place of one given cell per vector in the walk over all cells, by counting those before it."""
+        size = len(self.books[0])
+        step = max(1, RANKED_CELLS // size**2)
+        found = []
+        for at in range(0, len(rows), step):
+            distances = self._distances(rows[at : at + step])
+            order = [d.argsort(1) for d in distances]
+            first, second = (np.take_along_axis(d, o, 1) for d, o in zip(distances, order))
+            i, j = ((o == c[:, None]).argmax(1) for o, c in zip(order, np.divmod(cells[at : at + step], size)))
+            far = (first[:, :, None] + second[:, None, :]).reshape(len(first), -1)
+            place = (i * size + j)[:, None]
+            own = np.take_along_axis(far, place, 1)
+            found.append(((far < own) | ((far == own) & (np.arange(size**2) < place))).sum(1))
+        return np.concatenate(found)
+
     def _visits_for(self, sample: np.ndarray, threshold: float, recall: float) -> int:
         """Cells to visit so that either end of a link at the threshold itself reaches the other.
 
@@ -82,9 +100,8 @@ class MultiIndex:
         aside = rng.normal(size=sample.shape)
         aside = _unit(aside - (aside * sample).sum(1, keepdims=True) * sample)
         other = threshold * sample + np.sqrt(1 - threshold**2) * aside
-        most = len(self.books[0]) ** 2
-        there, back = self.walk(sample, most), self.walk(other, most)
-        rank = np.minimum((there == back[:, :1]).argmax(1), (back == there[:, :1]).argmax(1))
+        there, back = self.walk(sample, 1)[:, 0], self.walk(other, 1)[:, 0]
+        rank = np.minimum(self.ranks(sample, back), self.ranks(other, there))
         return int(np.quantile(rank, recall, method="higher")) + 1
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -191,6 +192,19 @@ def test_embedding_links(spark):
     assert found.component_id.tolist() == label.tolist() + list(range(85, 90))
 
 
+def test_choice_of_visits_needs_little_memory():
+    rows = np.random.default_rng(8).normal(size=(2000, 8))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    tracemalloc.start()
+    index = multi_index.MultiIndex(rows, 2_000_000, 0.9, 0.98)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200 << 20
+    walked = index.walk(rows[:20], len(index.books[0]) ** 2)
+    places = np.arange(20) * 1500
+    assert index.ranks(rows[:20], walked[np.arange(20), places]).tolist() == places.tolist()
+
+
 def test_license_notices(spark):
     texts = [
         "ka lo mi.\nLicensed under the Apache License, Version 2.0.\nra te",
