@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.llm import language, language_model, licenses, mixing, multi_index, packing, simhash, substrings, url_filter
+from paperlake.llm import (
+    collocations, decontamination, language, language_model, licenses, mixing, multi_index, packing, simhash, substrings,
+    url_filter,
+)
 from paperlake.session import configure, ship_package
 from paperlake.tables import read_table
 
@@ -98,3 +101,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in a mix that lifts small sources."""
     mixed = mixing.mix(_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "mix.source", "mix.size", "mix.block", "mix.slot")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that belong to a passage of 10 words from the benchmark, and the items they are from."""
+    docs = _table(spark, tables_dir, "documents")
+    found = decontamination.remove_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"), window=10)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        F.col("row.doc_id").alias("doc_id"), "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two or three words in each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"), max_words=3, least=10, share=50, top=2000)
