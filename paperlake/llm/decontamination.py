@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.words import small_batches
+from paperlake.llm.words import small_batches, worker_memory
 from paperlake.session import durable
 
 # Words of test items in one automaton. A larger set is compared in as many passes as it needs.
@@ -144,9 +143,8 @@ class SuffixAutomaton:
                     state = self.shorter[state]
 
 
-@lru_cache(maxsize=1)
 def _automaton(shared) -> SuffixAutomaton:
-    """One automaton for all tasks of a worker."""
+    """The automaton of the broadcast items."""
     return SuffixAutomaton([(item, words.encode("utf-8", "surrogatepass").split(b" "), limit) for item, words, limit in shared.value])
 
 
@@ -193,7 +191,7 @@ def _find(shared, last: bool):
     """Add the hits of one automaton to each row; the last one also cuts them out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = _automaton(shared)
+        automaton = worker_memory(_automaton, shared)
         for batch in small_batches(batches, 4 << 20):
             texts = batch.column("text").to_pylist()
             words = [normal_words(t) for t in texts]

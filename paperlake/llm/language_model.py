@@ -13,14 +13,13 @@ The counts of words too rare for the broadcast are joined to the texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.words import WordHashes, small_batches, words
+from paperlake.llm.words import WordHashes, small_batches, worker_memory, words
 from paperlake.session import durable
 
 # Share of all tokens from which a word or pair is held; at most one in so many can be.
@@ -40,15 +39,9 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 END = b"\n"
 
 
-@lru_cache(maxsize=1)
-def _word_hashes() -> WordHashes:
-    """One memory of words for all tasks of a worker."""
-    return WordHashes()
-
-
 def _tokens(text: str | None) -> np.ndarray:
     """Hashes of the lower-cased words of a text and of its end."""
-    return _word_hashes()([*words(text, lower=True), END])
+    return worker_memory(WordHashes)([*words(text, lower=True), END])
 
 
 def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:

@@ -12,14 +12,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.words import MEMO_WORDS, small_batches, words
+from paperlake.llm.words import WordMemory, small_batches, worker_memory, words
 from paperlake.session import durable
 
 OPEN_WINDOWS = 32
@@ -46,26 +45,19 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._encoder = Tokenizer.from_str(definition)
-        self._known: dict[bytes, bytes] = {}
+        self._ids = WordMemory(self._encode)
+
+    def _encode(self, new: list[bytes]) -> list[bytes]:
+        encoded = self._encoder.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        known = self._known
-        if len(known) > MEMO_WORDS:
-            known.clear()
         # A special token's name is matched before the tokenizer lower-cases, so such texts keep their case.
         split = [words(t, lower="<|" not in (t or "")) for t in texts]
-        new = list(set().union(*split).difference(known))
-        encoded = self._encoder.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        known = self._ids(set().union(*split))
         return [np.frombuffer(b"".join(map(known.__getitem__, w)), "<u4") for w in split]
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer for all tasks of a worker, so that its memory of words lasts."""
-    return WordTokenizer(definition)
-
-
 class Windows:
     """A fixed number of open windows; finished ones are appended to ``rows``."""
 
@@ -135,7 +127,7 @@ def _task() -> int:
 
 def _pack_documents(definition, capacity: int, end_id: int, open_windows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _tokenizer(definition.value)
+        encode = worker_memory(WordTokenizer, definition.value)
         windows = Windows(capacity, open_windows, _task())
         for batch in small_batches(batches, 4 << 20):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):

@@ -15,7 +15,6 @@ automaton. Each place where a window occurs, other than its first, is removed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -23,24 +22,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.words import WordHashes, small_batches, words
+from paperlake.llm.words import WordHashes, small_batches, worker_memory, words
+from paperlake.session import durable
 
 # Words of the phrases whose hashes serve as anchors.
 PHRASE_WORDS = 8
-# Bits of the broadcast filter of repeated anchors. When it fills up, more text is compared, with the same result.
-FILTER_BITS = 1 << 28
+# Bits of the broadcast filter for each repeated anchor, and at most. When it fills up, more text is compared, with the same result.
+ANCHOR_BITS, MAX_BITS = 16, 1 << 31
 # Words that one automaton's shard gathers before it is searched; an anchor is never split.
 SHARD_WORDS = 100_000
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-@lru_cache(maxsize=1)
-def _word_hashes() -> WordHashes:
-    """One memory of words for all tasks of a worker."""
-    return WordHashes()
-
-
 def _rolled(values: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` values, by joining runs of half the length."""
     out, have = None, 0
@@ -80,7 +74,7 @@ def _phrases(hashes: np.ndarray, window: int) -> tuple[np.ndarray, int]:
 
 def _anchor_counts(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _word_hashes()
+        hashes = worker_memory(WordHashes)
         for batch in small_batches(batches):
             found = [np.empty(0, np.uint64)]
             for text in batch.column(0).to_pylist():
@@ -101,16 +95,18 @@ def _anchor_counts(window: int):
 
 def _repeated_filter(docs: DataFrame, window: int) -> np.ndarray:
     """Bits set for every anchor that occurs more than once; a Bloom filter with two probes."""
-    repeated = docs.select("text").mapInArrow(_anchor_counts(window), "anchor long, n int").groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1")
+    counts = docs.select("text").mapInArrow(_anchor_counts(window), "anchor long, n int").groupBy("anchor").agg(F.sum("n").alias("n"))
+    repeated = durable(counts.where("n > 1").select("anchor"))
+    size = min(MAX_BITS, 1 << max(16, (ANCHOR_BITS * repeated.count()).bit_length()))
     probes = F.array(F.col("anchor"), F.shiftrightunsigned("anchor", 32)).alias("probes")
-    bit = F.col("probe").bitwiseAND(F.lit(FILTER_BITS - 1))
+    bit = F.col("probe").bitwiseAND(F.lit(size - 1))
     rows = (
         repeated.select(F.explode(probes).alias("probe"))
         .groupBy(F.shiftright(bit, 6).alias("word"))
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(probe & 63 as int))")).alias("bits"))
         .toPandas()
     )
-    bits = np.zeros(FILTER_BITS >> 6, np.int64)
+    bits = np.zeros(size >> 6, np.int64)
     bits[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
     return bits.view(np.uint64)
 
@@ -118,7 +114,7 @@ def _repeated_filter(docs: DataFrame, window: int) -> np.ndarray:
 def _maybe_repeated(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
     found = np.ones(len(anchors), bool)
     for probe in (anchors, anchors >> np.uint64(32)):
-        at = probe & np.uint64(FILTER_BITS - 1)
+        at = probe & np.uint64(64 * len(bits) - 1)
         found &= (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
     return found
 
@@ -135,7 +131,7 @@ def _stretches(shared, window: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bits = _word_hashes(), shared.value
+        hashes, bits = worker_memory(WordHashes), shared.value
         for batch in small_batches(batches):
             rows: list[tuple] = []
             first: dict[bytes, int] = {}

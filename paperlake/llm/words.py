@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-# Distinct words a worker remembers before it starts its memory anew.
-MEMO_WORDS = 1_000_000
+# Memory that a worker's remembered words may take before it starts anew, and what each takes beside its text.
+MEMO_BYTES, ENTRY_BYTES = 64 << 20, 200
+
+
+@lru_cache(maxsize=1)
+def worker_memory(make: Callable, *parts: Any) -> Any:
+    """What ``make`` returns, kept for all tasks of a worker.
+
+    A worker serves one stage after the other. It keeps one such object at a
+    time, so that the memories of past stages don't add up.
+    """
+    return make(*parts)
 
 
 def words(text: str | None, lower: bool = False) -> list[bytes]:
@@ -21,19 +33,31 @@ def words(text: str | None, lower: bool = False) -> list[bytes]:
     return (raw.lower() if lower else raw).split()
 
 
+class WordMemory:
+    """What has been worked out for words, so that a repeated word costs one dictionary lookup."""
+
+    def __init__(self, find: Callable[[list[bytes]], list]) -> None:
+        self._find, self._known, self._bytes = find, {}, 0
+
+    def __call__(self, items: set[bytes]) -> dict[bytes, Any]:
+        """A dictionary that holds all ``items``."""
+        if self._bytes > MEMO_BYTES:
+            self._known.clear()
+            self._bytes = 0
+        new = list(items.difference(self._known))
+        self._bytes += sum(map(len, new)) + ENTRY_BYTES * len(new)
+        self._known.update(zip(new, self._find(new)))
+        return self._known
+
+
 class WordHashes:
-    """XXH64 of words, remembered so that a repeated word costs one dictionary lookup."""
+    """XXH64 of words."""
 
     def __init__(self) -> None:
-        self._known: dict[bytes, int] = {}
+        self._hashes = WordMemory(lambda new: list(map(xxhash.xxh64_intdigest, new)))
 
     def __call__(self, items: list[bytes]) -> np.ndarray:
-        known = self._known
-        if len(known) > MEMO_WORDS:
-            known.clear()
-        for w in set(items).difference(known):
-            known[w] = xxhash.xxh64_intdigest(w)
-        return np.fromiter(map(known.__getitem__, items), np.uint64, len(items))
+        return np.fromiter(map(self._hashes(set(items)).__getitem__, items), np.uint64, len(items))
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
