@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.functions import dates
-from paperlake.operators import embedding, models, similarity
+from paperlake.operators import embedding, models, search_quality, similarity
 from paperlake.session import durable
 from paperlake.sources import embedding_store, seeds
+from paperlake.sources.bucketed_table import BucketedTable
 from paperlake.tables import read_table
 
 
@@ -92,6 +93,42 @@ def embed_papers(
     return embedding_store.read_embeddings(spark, embedding_path)
 
 
+def refresh_embeddings(
+    papers: DataFrame, vocabulary: DataFrame, keywords: BucketedTable, embeddings: BucketedTable, encoder, run_ts, top_n: int = 8
+) -> DataFrame:
+    """Embed papers again that were revised since, or whose stored vector another model made.
+
+    A paper's newest embedding row decides. The new rows, stamped ``run_ts``,
+    replace all its rows in both tables; no other row changes. The embedding
+    table is replaced last, so a run that was stopped before finds the same papers
+    again. Papers never embedded are left alone. Returns one row per paper
+    embedded again, with the reasons.
+    """
+    stored = embeddings.read().groupBy("arxiv_id").agg(F.max(F.struct("embedded_at", "model_version")).alias("old"))
+    dated = papers.join(stored, "arxiv_id").select(
+        "arxiv_id", "title", "abstract", F.col("old.embedded_at").alias("old_embedded_at"),
+        (~F.col("old.model_version").eqNullSafe(encoder.model_version)).alias("other_model"),
+        F.coalesce(F.col("date_updated") > F.to_date("old.embedded_at"), F.lit(False)).alias("revised"),
+    )
+    stale = durable(dated.where("other_model OR revised"))
+    terms = durable(vocabulary_vectors(papers.sparkSession, vocabulary, encoder))
+    results = durable(embedding.two_pass_embed(stale, terms, encoder, top_n))
+    keywords.replace(stale, embedding.keyword_rows(results, run_ts))
+    embeddings.replace(stale, embedding.embedding_rows(results, run_ts))
+    reasons = stale.select("arxiv_id", "old_embedded_at", "other_model", "revised")
+    return reasons.join(results.select("arxiv_id", "keywords", "embedding"), "arxiv_id")
+
+
+def semantic_search_quality(spark: SparkSession, tables_dir: str, encoder=None, k: int = 10, top_n: int = 8) -> DataFrame:
+    """How often a search for a paper's title finds that paper among the first 10 results."""
+    encoder = encoder or default_encoder()
+    papers = read_table(spark, tables_dir, "papers_current").select("arxiv_id", "title", "abstract")
+    terms = durable(vocabulary_vectors(spark, read_table(spark, tables_dir, "vocabulary"), encoder))
+    vectors = durable(embedding.two_pass_embed(papers, terms, encoder, top_n).select("arxiv_id", "embedding"))
+    titled = papers.where(F.col("title").rlike(r"(?U)\S")).select("arxiv_id", "title")
+    return search_quality.own_paper_found(embedding.encode_column(titled, "title", "embedding", encoder), vectors, k)
+
+
 def semantic_search(spark: SparkSession, tables_dir: str, encoder=None, k: int = 10, top_n: int = 8) -> DataFrame:
     """The 10 papers most similar to each free-text query, with metadata.
 

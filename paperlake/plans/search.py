@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paperlake.operators import similarity
+from paperlake.operators import knn_graph, similarity
 from paperlake.tables import read_table
 
 
@@ -89,3 +89,8 @@ def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     from paperlake.operators import clustering
 
     return clustering.embedding_clusters(read_table(spark, tables_dir, "paper_vectors"))
+
+
+def related_papers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The 10 most similar other papers of every embedded paper."""
+    return knn_graph.related_papers(read_table(spark, tables_dir, "paper_vectors"), k)
