@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,10 +43,16 @@ def embedding_store_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keywords.join(kept, "arxiv_id")
 
 
-def feed_page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Results on the saved feed pages; the ids of unreadable pages go to a folder of their own, to be fetched again."""
+def feed_page_scan(spark: SparkSession, tables_dir: str, unreadable_path: str | None = None) -> DataFrame:
+    """Results on the saved feed pages.
+
+    The ids of unreadable pages are written to ``unreadable_path``, to be fetched
+    again. Without a path they go to a scratch folder. The log names the folder.
+    """
+    unreadable_path = unreadable_path or scratch_path(spark, "unreadable-pages")
     pages = durable(feed_pages.parse_feed_pages(read_table(spark, tables_dir, "feed_pages")))
-    pages.where(F.col("results").isNull()).select("page_id").write.parquet(scratch_path(spark, "unreadable-pages"))
+    pages.where(F.col("results").isNull()).select("page_id").write.parquet(unreadable_path)
+    logging.getLogger(__name__).warning("ids of unreadable feed pages: %s", unreadable_path)
     return pages.select("page_id", "query_category", "fetched_at", F.inline("results")).select(
         "page_id", "position", "query_category", "fetched_at", "short_id", "title", "summary", "authors",
         "primary_category", "categories", "published", "updated", "doi", "journal_ref", "comment",

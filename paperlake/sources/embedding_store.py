@@ -16,20 +16,17 @@ from paperlake.schemas import PAPER_EMBEDDINGS, PAPER_KEYWORDS
 from paperlake.session import durable, path_exists
 
 
-def ensure_table(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty table with ``schema`` at ``path`` if nothing is there yet."""
-    if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or no rows if nothing is there yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_keywords(spark: SparkSession, path: str) -> DataFrame:
-    ensure_table(spark, path, PAPER_KEYWORDS)
-    return spark.read.schema(PAPER_KEYWORDS).parquet(path)
+    return _read(spark, path, PAPER_KEYWORDS)
 
 
 def read_embeddings(spark: SparkSession, path: str) -> DataFrame:
-    ensure_table(spark, path, PAPER_EMBEDDINGS)
-    return spark.read.schema(PAPER_EMBEDDINGS).parquet(path)
+    return _read(spark, path, PAPER_EMBEDDINGS)
 
 
 def append_run(

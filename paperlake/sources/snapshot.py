@@ -146,9 +146,7 @@ def archive_lines(spark: SparkSession, archive_glob: str) -> DataFrame:
 def archive_scan(spark: SparkSession, archive_glob: str) -> DataFrame:
     """Snapshot entries of zipped archives, parsed as ``snapshot_scan`` parses lines.
 
-    ``file_name`` is the archive's file name without its ``.zip`` suffix.
+    ``file_name`` is the name of the member read, without its ``.json`` suffix.
     """
-    lines = archive_lines(spark, archive_glob).withColumn(
-        "file_name", F.regexp_replace(F.regexp_extract("archive_path", r"([^/]+)$", 1), r"\.zip$", "")
-    )
+    lines = archive_lines(spark, archive_glob).withColumn("file_name", F.regexp_replace("member", r"\.json$", ""))
     return snapshot_scan(lines)

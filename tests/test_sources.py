@@ -134,9 +134,9 @@ def test_snapshot_scan_skips_undecodable_lines(spark):
 
 def test_archive_scan_reads_first_json_member(spark, scratch):
     body = "\n".join(['{"id": "a"}', "", '{"id": "b", "versions": [{"version": "v1", "created": "x"}]}'])
-    with zipfile.ZipFile(f"{scratch}/meta.jsonl.zip", "w") as zf:
+    with zipfile.ZipFile(f"{scratch}/first.zip", "w") as zf:
         zf.writestr("notes.txt", "not data")
-        zf.writestr("meta.json", body)
+        zf.writestr("meta.jsonl.json", body)
         zf.writestr("other.json", '{"id": "never"}')
     rows = snapshot.archive_scan(spark, f"{scratch}/*.zip").orderBy("line_no").collect()
     assert [(r.file_name, r.line_no, r.id, r.version_count) for r in rows] == [
@@ -144,6 +144,12 @@ def test_archive_scan_reads_first_json_member(spark, scratch):
     ]
 
 
+def test_taxonomy_csv_keeps_outer_white_space(spark, scratch):
+    rows = [(" a ", "g\t", "\u00a0n", ' "quoted", with a\nline break ')]
+    seeds.write_taxonomy_csv(spark.createDataFrame(rows, "category_id string, group string, name string, description string"), f"{scratch}/padded")
+    assert [tuple(r) for r in seeds.read_taxonomy_csv(spark, f"{scratch}/padded").collect()] == rows
+
+
 def test_taxonomy_csv_round_trip(spark, scratch):
     rows = [("cs.CV", "cs", "Vision", 'Covers "images", video\nand more'), ("xx.YY", "xx", None, None)]
     df = spark.createDataFrame(rows, TAXONOMY)

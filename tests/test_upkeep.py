@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from paperlake.operators import quality
-from paperlake.plans import load
+from paperlake.plans import load, upkeep
 from paperlake.schemas import PAPER, PAPER_EMBEDDINGS, PAPER_KEYWORDS
 from paperlake.sources import embedding_store, feed_pages, paper_table, seeds
 
@@ -97,3 +97,11 @@ def test_revisions_reach_the_table_once(spark, scratch):
     stored = sorted((r["arxiv_id"], r["version"]) for r in paper_table.read_paper_table(spark, path).collect())
     assert stored == [("dated", 1), ("higher", 2), ("new", 1), ("newer", 1), ("older", 1), ("same", 2)]
     assert load.sync_revisions(spark, incoming, path).count() == 0
+
+
+def test_ids_of_unreadable_pages_are_written_where_asked(spark, scratch):
+    page = "<feed><entry><id>x/abs/1v1</id></entry></feed>"
+    rows = [(1, "cs.CV", dt.datetime(2026, 1, 1), page), (2, "cs.CV", dt.datetime(2026, 1, 1), page[:-3])]
+    spark.createDataFrame(rows, "page_id long, query_category string, fetched_at timestamp, body string").write.parquet(f"{scratch}/feed_pages.parquet")
+    assert [r.page_id for r in upkeep.feed_page_scan(spark, scratch, f"{scratch}/again").collect()] == [1]
+    assert [r.page_id for r in spark.read.parquet(f"{scratch}/again").collect()] == [2]
