@@ -1,10 +1,14 @@
 """Scoring texts with an n-gram model held in a log-frequency Bloom filter.
 
-All words and word pairs of the training texts are counted in Spark. Those that
-make up at least a 500,000th of the text, so at most 500,000 of each, enter the
-filter: once for every step of their count on a logarithmic scale. A worker
-reads a count back by asking for one step after the other until the filter says
-no. The size of the filter is thus bounded however large the corpus is.
+All words and word pairs of the training texts are counted in Spark. Every word
+and every pair seen twice enters the filter, once for every step of its count on
+a logarithmic scale. A worker reads a count back by asking for one step after
+the other until the filter says no.
+
+The filter grows with the corpus. Tasks build it in segments, by the hash of the
+n-grams. As many segments as fit a worker's memory are broadcast at once. If
+there are more, the texts are read once for each such part, and the steps found
+so far travel with them.
 
 A base score with the exact counts of all words, add-one smoothed, is given too.
 The counts of words too rare for the broadcast are joined to the texts.
@@ -12,27 +16,31 @@ The counts of words too rare for the broadcast are joined to the texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperlake.llm.key_filter import blocks, bucket_bits, unpacked
 from paperlake.llm.words import WordHashes, small_batches, worker_memory, words
 from paperlake.session import durable
 
-# Share of all tokens from which a word or pair is held; at most one in so many can be.
+# Exact counts are broadcast for words that make up one in so many tokens; those of others are joined.
 HELD_SHARE = 500_000
 # Counts of one step differ by less than this factor.
-STEP = 1.1
+STEP = 1.2
 BITS_PER_ENTRY, PROBES = 12, 4
+# Entries of a segment, and of all segments that are broadcast at once (150 MB).
+SEGMENT_ENTRIES, PART_ENTRIES = 2_000_000, 100_000_000
+# Times that a word pair must occur to be held.
+LEAST_PAIRS = 2
 # Weight of the uniform part in the words' own probabilities.
 UNIFORM_WEIGHT = 0.05
-# What the count of a pair leaves to words that have not been seen after its first.
+# What the count of a pair leaves to other words after its first.
 DISCOUNT = 0.75
-# Counts that stand for a ratio are this many times it.
-RATIO_SCALE = 50
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # A word cannot hold a line feed, so this stands for the end of a text and the start of the next.
@@ -44,88 +52,150 @@ def _tokens(text: str | None) -> np.ndarray:
     return worker_memory(WordHashes)([*words(text, lower=True), END])
 
 
-def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def _after(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """A hash of every token with the one before it."""
     mixed = (before ^ (before >> np.uint64(31))) * _MIX + tokens
     return (mixed ^ (mixed >> np.uint64(29))) * _MIX
 
 
+def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Keys of word pairs, from the first word and the lowest 32 bits of what ``_after`` gives."""
+    mixed = (before ^ ((after & np.uint64(0xFFFFFFFF)) * _MIX)) * _MIX
+    return mixed ^ (mixed >> np.uint64(32))
+
+
 class CountFilter:
     """Bloom filter of keys with counts, of 1 or more, each rounded down to a step of a logarithmic scale."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
         steps = 1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(STEP) + 1e-9).astype(np.int64)
-        entries = int(steps.sum())
-        self.size = np.uint64(max(64, entries * BITS_PER_ENTRY))
+        self.size = np.uint64(max(64, int(steps.sum()) * BITS_PER_ENTRY))
         bits = np.zeros(int(self.size), bool)
         for step in range(1, int(steps.max(initial=0)) + 1):
-            for place in self._places(keys[steps >= step], step):
-                bits[place] = True
+            first, apart = self._starts(keys[steps >= step], step)
+            for probe in range(PROBES):
+                bits[self._place(first + np.uint64(probe) * apart)] = True
         self.bits = np.packbits(bits)
 
-    def _places(self, keys: np.ndarray, step: int) -> Iterator[np.ndarray]:
+    @classmethod
+    def stored(cls, size: int, bits: bytes) -> CountFilter:
+        found = cls.__new__(cls)
+        found.size, found.bits = np.uint64(size), np.frombuffer(bits, np.uint8)
+        return found
+
+    def _starts(self, keys: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the probes of each key begin, and how far apart they are."""
         first = (keys + np.uint64(step)) * _MIX
         first ^= first >> np.uint64(32)
-        second = (first * _MIX) | np.uint64(1)
-        for probe in range(PROBES):
-            yield ((first + np.uint64(probe) * second) >> np.uint64(8)) % self.size
+        return first, (first * _MIX) | np.uint64(1)
+
+    def _place(self, first: np.ndarray) -> np.ndarray:
+        return (first >> np.uint64(8)) % self.size
+
+    def steps(self, keys: np.ndarray) -> np.ndarray:
+        """The step of each key, from 1; 0 for keys that are not held."""
+        steps, left, step = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
+        while len(left) and step < 256:
+            first, apart = self._starts(keys[left], step)
+            for _ in range(PROBES):
+                place = self._place(first)
+                held = self.bits[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8) & 128 > 0
+                # Most keys that are not held go after the first probe.
+                left, apart = left[held], apart[held]
+                first = first[held] + apart
+            steps[left] = step
+            step += 1
+        return steps
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Counts rounded down to their step; 0 for keys that are not held."""
-        steps, left, step = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
-        while len(left):
-            bits = (self.bits[p >> np.uint64(3)] << (p & np.uint64(7)).astype(np.uint8) & 128 for p in self._places(keys[left], step))
-            left = left[np.logical_and.reduce([b > 0 for b in bits])]
-            steps[left] = step
-            step += 1
-        return np.where(steps > 0, STEP ** (steps - 1.0), 0.0)
-
-
-class LanguageModel:
-    """Counts of held words and pairs, and the exact counts of the held words for the base score."""
-
-    def __init__(self, held: list[np.ndarray], pairs: list[np.ndarray], tokens: int, kinds: int) -> None:
-        self.words, self.word_counts = held
-        self.tokens, self.kinds = tokens, kinds
-        # The filter's counts are multiples of the smallest one held.
-        self.unit = int(self.word_counts.min(initial=tokens + 1))
-        before, after, counts = pairs
-        first = np.searchsorted(self.words, before)
-        own = self.word_counts[np.searchsorted(self.words, after)] / max(1, tokens)
-        left = 1 - np.bincount(first, counts - DISCOUNT, len(self.words)) / self.word_counts
-        rest = left / np.maximum(1 - np.bincount(first, own, len(self.words)), 1e-3)
-        self.filter = CountFilter(
-            np.concatenate([self.words, _pairs(before, after), ~self.words]),
-            np.concatenate([self.word_counts / self.unit, (counts - DISCOUNT) / self.unit, rest * RATIO_SCALE]),
-        )
+        return counts_of(self.steps(keys))
+
+
+def counts_of(steps: np.ndarray) -> np.ndarray:
+    return np.where(steps > 0, STEP ** (steps - 1.0), 0.0)
+
+
+class FilterPart:
+    """Some of the segments of a filter. The highest ``bits`` bits of a key name its segment."""
+
+    def __init__(self, bits: int, rows: list[tuple[int, int, bytes]]) -> None:
+        self.bits = bits
+        self.filters = {segment: CountFilter.stored(size, held) for segment, size, held in rows}
+
+    def steps(self, keys: np.ndarray) -> np.ndarray:
+        """The step of each of the sorted ``keys`` whose segment is here; 0 for others."""
+        starts = np.searchsorted(keys, np.arange(1 << self.bits, dtype=np.uint64) << np.uint64(64 - self.bits))
+        ends = np.append(starts[1:], len(keys))
+        steps = np.zeros(len(keys), np.uint8)
+        for segment, found in self.filters.items():
+            steps[starts[segment] : ends[segment]] = found.steps(keys[starts[segment] : ends[segment]])
+        return steps
+
+
+def look_up(part: FilterPart, tokens: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """Three rows of steps, by token: its count, its count over what it leaves to other words, and its count after the one before."""
+    distinct, at = np.unique(tokens, return_inverse=True)
+    pairs, place = np.unique(_pair_keys(tokens[previous], _after(tokens[previous], tokens)), return_inverse=True)
+    return np.stack([part.steps(distinct)[at], part.steps(~distinct[::-1])[::-1][at], part.steps(pairs)[place]])
+
+
+def log_probability(steps: np.ndarray, previous: np.ndarray, total: int, kinds: int) -> np.ndarray:
+    """log10 of each token's probability after the one at ``previous``, given what ``look_up`` found.
+
+    A pair has its share, less a discount, among the first word's followers. What
+    all discounts and rare pairs leave goes to all words in proportion to their
+    own probabilities, which mix their share of the text with a uniform one.
+    """
+    count, left, pair = counts_of(steps)
+    own = (1 - UNIFORM_WEIGHT) * count / max(1, total) + UNIFORM_WEIGHT / (kinds + 1)
+    rest = (1 / np.where(left > 0, left * STEP, 1))[previous]
+    share = np.where(pair > 0, LEAST_PAIRS * pair - DISCOUNT, 0) / np.maximum(1, count[previous] * STEP)
+    return np.log10(np.minimum(1, share + rest * own))
+
+
+def _segment(entries: pa.Table) -> pa.Table:
+    keys = entries["key"].to_numpy().view(np.uint64)
+    built = CountFilter(keys, entries["count"].to_numpy())
+    return pa.table({"segment": entries["segment"].slice(0, 1), "size": [int(built.size)], "bits": pa.array([built.bits.tobytes()], pa.binary())})
 
-    def exact(self, tokens: np.ndarray) -> np.ndarray:
-        """Exact counts of held words, 0 for others."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[at] == tokens, self.word_counts[at], 0)
-
-    def log_probability(self, tokens: np.ndarray, previous: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one at ``previous``.
-
-        A pair that is held has its share among the first word's followers. Other
-        words share what is left, in proportion to their own probabilities, which
-        mix the word's share of the text with a uniform one. Numerators are
-        rounded down and denominators up, so that the probabilities of all words
-        add up to one at most.
-        """
-        distinct, at = np.unique(tokens, return_inverse=True)
-        counts = self.filter.counts(distinct)
-        own = ((1 - UNIFORM_WEIGHT) * counts * self.unit / max(1, self.tokens) + UNIFORM_WEIGHT / (self.kinds + 1))[at]
-        rest = (self.filter.counts(~distinct) / RATIO_SCALE)[at][previous]
-        history = (counts * STEP)[at][previous]
-        known = np.flatnonzero((history > 0) & (rest > 0))
-        pairs, place = np.unique(_pairs(tokens[previous[known]], tokens[known]), return_inverse=True)
-        pair = self.filter.counts(pairs)[place]
-        chance = own.copy()
-        chance[known] = np.minimum(1, np.where(pair > 0, pair / history[known], rest[known] * own[known]))
-        return np.log10(chance)
+
+def _filter_parts(counts: DataFrame, texts: DataFrame) -> list[Callable[[], FilterPart]]:
+    """The filter of all words, of frequent pairs, and of each word's count over what its pairs leave.
+
+    That ratio is near 1 for most words, so a wrong answer of the filter does little harm.
+    Its parts are gathered when they are called.
+    """
+    bits = bucket_bits(counts.agg(F.sum("n")).first()[0] or 0)
+    counted = texts.mapInArrow(_pair_blocks(bits), "bucket long, c0 binary, c1 binary, c2 binary")
+    pairs = durable(counted.groupBy("bucket").applyInArrow(_frequent_pairs, "before long, pair long, n long"))
+    seen = pairs.groupBy(F.col("before").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("seen"))
+    rest = seen.join(counts, "word").select(F.bitwise_not("word").alias("key"), (F.col("n") / (F.col("n") - F.col("seen"))).alias("count"))
+    entries = counts.select(F.col("word").alias("key"), F.col("n").cast("double").alias("count")).unionByName(rest)
+    entries = entries.unionByName(pairs.select(F.col("pair").alias("key"), (F.col("n") / LEAST_PAIRS).alias("count")))
+    steps = 1 + F.floor(F.ln(F.greatest("count", F.lit(1.0))) / float(np.log(STEP)))
+    entries = durable(entries)
+    total = entries.agg(F.sum(steps)).first()[0] or 0
+    bits = max(1, int(total // SEGMENT_ENTRIES).bit_length())
+    segments, own = 1 << bits, F.shiftrightunsigned("key", 64 - bits).alias("segment")
+    built = durable(
+        entries.select(own, "key", "count").groupBy("segment").applyInArrow(_segment, "segment long, size long, bits binary")
+    )
+    width = max(1, segments * PART_ENTRIES // max(PART_ENTRIES, total))
+
+    def part(first: int) -> FilterPart:
+        return FilterPart(bits, [tuple(r) for r in built.where(F.col("segment").between(first, first + width - 1)).collect()])
+
+    return [partial(part, first) for first in range(0, segments, width)]
+
+
+def exact_counts(held: tuple[np.ndarray, np.ndarray], tokens: np.ndarray) -> np.ndarray:
+    """Exact counts of held words, 0 for others."""
+    known, counts = held
+    if not len(known):
+        return np.zeros(len(tokens), np.int64)
+    at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+    return np.where(known[at] == tokens, counts[at], 0)
 
 
 def _concatenated(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -143,39 +213,69 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def _pair_rows(shared):
+def _pair_blocks(bits: int):
+    """First words of all pairs, hashes of the pairs and their counts, in blocks."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = shared.value
         for batch in small_batches(batches):
             tokens, previous = _concatenated([_tokens(t) for t in batch.column(0).to_pylist()])
-            distinct, at = np.unique(tokens, return_inverse=True)
-            place = np.searchsorted(held, distinct)
-            place[~np.isin(distinct, held)] = -1
-            place = place[at]
-            both = (place >= 0) & (place[previous] >= 0)
-            codes = place[previous][both] * len(held) + place[both]
-            codes, counts = np.unique(codes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], ["pair", "n"])
+            before = tokens[previous]
+            after, first, counts = np.unique(_after(before, tokens), return_index=True, return_counts=True)
+            order = before[first].argsort()
+            after, before, counts = after[order], before[first][order], counts[order]
+            yield blocks(after >> np.uint64(64 - bits), before, after.astype(np.uint32), counts.astype(np.uint32))
 
     return run
 
 
-def _score_rows(shared):
+def _frequent_pairs(counted: pa.Table) -> pa.Table:
+    """Pairs of a bucket that occur often enough to be held."""
+    before = unpacked(counted["c0"], np.uint64)
+    keys = _pair_keys(before, unpacked(counted["c1"], np.uint32).astype(np.uint64))
+    keys, first, at = np.unique(keys, return_index=True, return_inverse=True)
+    counts = np.bincount(at, unpacked(counted["c2"], np.uint32), len(keys)).astype(np.int64)
+    held = counts >= LEAST_PAIRS
+    return pa.table({"before": before[first][held].view(np.int64), "pair": keys[held].view(np.int64), "n": counts[held]})
+
+
+def _found_steps(part: FilterPart, batch: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """Texts of a batch as tokens, all tokens, the places of those before them, and their steps in this part and the earlier ones."""
+    texts = [_tokens(t) for t in batch.column(1).to_pylist()]
+    tokens, previous = _concatenated(texts)
+    steps, before = look_up(part, tokens, previous), batch.column(2).to_pylist()
+    if before[0] is not None:
+        steps = np.maximum(steps, np.concatenate([np.frombuffer(b, np.uint8).reshape(3, -1) for b in before], 1))
+    return texts, tokens, previous, steps
+
+
+def _look_up_rows(shared):
+    """Rows with the steps that a part of the filter has added."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            if batch.num_rows:
+                texts, *_, steps = _found_steps(shared.value, batch)
+                ends = np.cumsum([len(t) for t in texts])[:-1]
+                found = pa.array([part.tobytes() for part in np.split(steps, ends, axis=1)], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["doc_id", "text", "steps"])
+
+    return run
+
+
+def _score_rows(shared, held, total: int, kinds: int):
     """Rows (doc_id, word, times, n_tokens, n_known, base, score): a text's totals, and its words to be looked up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: LanguageModel = shared.value
         names = ["doc_id", "word", "times", "n_tokens", "n_known", "base", "score"]
-        kinds = [pa.int64()] * 5 + [pa.float64()] * 2
-        for batch in small_batches(batches, 8 << 20):
+        types = [pa.int64()] * 5 + [pa.float64()] * 2
+        for batch in small_batches(batches):
             if not batch.num_rows:
                 continue
-            texts = [_tokens(t) for t in batch.column(1).to_pylist()]
+            texts, tokens, previous, steps = _found_steps(shared.value, batch)
             sizes = np.array([len(t) for t in texts])
             first = np.cumsum(sizes) - sizes
-            tokens, previous = _concatenated(texts)
-            logs = model.log_probability(tokens, previous)
-            exact = model.exact(tokens)
+            logs = log_probability(steps, previous, total, kinds)
+            exact = exact_counts(held.value, tokens)
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             known = np.add.reduceat((exact > 0).astype(np.int64), first)
             base = np.add.reduceat(np.where(exact > 0, np.log10(exact + 1.0), 0.0), first)
@@ -186,7 +286,7 @@ def _score_rows(shared):
             none = np.zeros(len(owner), np.int64)
             rest = [owner, tokens[rare].view(np.int64), none + 1, none, none, none, none]
             for columns in (totals, rest):
-                yield pa.RecordBatch.from_arrays([pa.array(c.astype(k.to_pandas_dtype()), k) for c, k in zip(columns, kinds)], names)
+                yield pa.RecordBatch.from_arrays([pa.array(c.astype(k.to_pandas_dtype()), k) for c, k in zip(columns, types)], names)
 
     return run
 
@@ -209,22 +309,15 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     rows = counts.where(F.col("n") >= least).toPandas()
     words_held = rows["word"].to_numpy(np.int64).view(np.uint64)
     order = words_held.argsort()
-    held = [words_held[order], rows["n"].to_numpy(np.int64)[order]]
-    pairs = (
-        texts.mapInArrow(_pair_rows(context.broadcast(held[0])), "pair long, n long")
-        .groupBy("pair")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= max(2, least))
-        .toPandas()
-    )
-    first, second = np.divmod(pairs["pair"].to_numpy(np.int64), max(1, len(held[0])))
-    model = context.broadcast(
-        LanguageModel(held, [held[0][first], held[0][second], pairs["n"].to_numpy(np.int64)], tokens, kinds)
-    )
+    held = context.broadcast((words_held[order], rows["n"].to_numpy(np.int64)[order]))
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    rows = rows.withColumn("steps", F.lit(None).cast("binary"))
+    *parts, last = _filter_parts(counts, texts)
+    for part in parts:
+        rows = durable(rows.mapInArrow(_look_up_rows(context.broadcast(part())), rows.schema))
     scored = (
         rows.mapInArrow(
-            _score_rows(model), "doc_id long, word long, times long, n_tokens long, n_known long, base double, score double"
+            _score_rows(context.broadcast(last()), held, tokens, kinds), "doc_id long, word long, times long, n_tokens long, n_known long, base double, score double"
         )
         .join(counts.where(F.col("n") < least), "word", "left")
         .groupBy("doc_id")

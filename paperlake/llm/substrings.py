@@ -22,13 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperlake.llm.key_filter import build_filter, may_hold
 from paperlake.llm.words import WordHashes, small_batches, worker_memory, words
-from paperlake.session import durable
 
 # Words of the phrases whose hashes serve as anchors.
 PHRASE_WORDS = 8
-# Bits of the broadcast filter for each repeated anchor, and at most. When it fills up, more text is compared, with the same result.
-ANCHOR_BITS, MAX_BITS = 16, 1 << 31
 # Words that one automaton's shard gathers before it is searched; an anchor is never split.
 SHARD_WORDS = 100_000
 
@@ -94,29 +92,9 @@ def _anchor_counts(window: int):
 
 
 def _repeated_filter(docs: DataFrame, window: int) -> np.ndarray:
-    """Bits set for every anchor that occurs more than once; a Bloom filter with two probes."""
+    """Filter of the anchors that occur more than once."""
     counts = docs.select("text").mapInArrow(_anchor_counts(window), "anchor long, n int").groupBy("anchor").agg(F.sum("n").alias("n"))
-    repeated = durable(counts.where("n > 1").select("anchor"))
-    size = min(MAX_BITS, 1 << max(16, (ANCHOR_BITS * repeated.count()).bit_length()))
-    probes = F.array(F.col("anchor"), F.shiftrightunsigned("anchor", 32)).alias("probes")
-    bit = F.col("probe").bitwiseAND(F.lit(size - 1))
-    rows = (
-        repeated.select(F.explode(probes).alias("probe"))
-        .groupBy(F.shiftright(bit, 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(probe & 63 as int))")).alias("bits"))
-        .toPandas()
-    )
-    bits = np.zeros(size >> 6, np.int64)
-    bits[rows["word"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return bits.view(np.uint64)
-
-
-def _maybe_repeated(bits: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    found = np.ones(len(anchors), bool)
-    for probe in (anchors, anchors >> np.uint64(32)):
-        at = probe & np.uint64(64 * len(bits) - 1)
-        found &= (bits[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
-    return found
+    return build_filter(counts.where("n > 1").select("anchor"))
 
 
 _STRETCH = "anchor long, doc_id long, start long, size long, words binary"
@@ -142,7 +120,7 @@ def _stretches(shared, window: int):
                 low = _slid(np.minimum, *_phrases(hashes(tokens), window))
                 start = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
                 stop = np.append(start[1:], len(low)) + window - 1
-                keep = _maybe_repeated(bits, low[start])
+                keep = may_hold(bits, low[start])
                 for anchor, a, b in zip(low[start][keep].view(np.int64).tolist(), start[keep].tolist(), stop[keep].tolist()):
                     part = b" ".join(tokens[a:b])
                     known = first.setdefault(part, len(rows))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import xxhash
 
 # Memory that a worker's remembered words may take before it starts anew, and what each takes beside its text.
-MEMO_BYTES, ENTRY_BYTES = 64 << 20, 200
+MEMO_BYTES, ENTRY_BYTES = 160 << 20, 200
 
 
 @lru_cache(maxsize=1)

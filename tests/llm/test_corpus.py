@@ -275,6 +275,40 @@ def test_text_scores(spark, rows):
         assert row.base_score == pytest.approx(base) and row.score < 0
 
 
+def exact_score(text, training):
+    """log10 probability of a text under the same model with exact counts."""
+    split = lambda t: [*words(t), "\n"]
+    count, pairs = Counter(), Counter()
+    for t in training:
+        count.update(split(t))
+        pairs.update(zip(["\n", *split(t)], split(t)))
+    pairs = {p: n for p, n in pairs.items() if n >= language_model.LEAST_PAIRS}
+    left, cut, uniform, out = Counter(), language_model.DISCOUNT, language_model.UNIFORM_WEIGHT, 0
+    for (before, _), n in pairs.items():
+        left[before] += n - cut
+    for before, word in zip(["\n", *split(text)], split(text)):
+        own = (1 - uniform) * count[word] / count.total() + uniform / (len(count) + 1)
+        share = (pairs[before, word] - cut) / count[before] if (before, word) in pairs else 0
+        out += np.log10(share + (1 - left[before] / count[before] if count[before] else 1) * own)
+    return out
+
+
+@pytest.mark.parametrize("part_entries", [100_000_000, 400])
+def test_text_scores_follow_exact_counts(spark, monkeypatch, part_entries):
+    """Every word and every pair seen twice counts, also if the filter comes in several parts."""
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(300)]
+    weights = [1 / (i + 1) for i in range(300)]
+    training = [" ".join(rng.choices(vocabulary, weights, k=60)) for _ in range(150)]
+    texts = training[:10] + [" ".join(rng.choices(vocabulary, k=40)) for _ in range(10)] + ["unseen words here", "", None]
+    monkeypatch.setattr(language_model, "PART_ENTRIES", part_entries)
+    monkeypatch.setattr(language_model, "SEGMENT_ENTRIES", 300 if part_entries == 400 else 2_000_000)
+    frame = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_texts(frame(texts), frame(training)).collect()}
+    for i, text in enumerate(texts):
+        assert abs(found[i].score - exact_score(text, training)) <= 2 * np.log10(language_model.STEP) * found[i].n_tokens + 0.3
+
+
 def test_count_filter_rounds_down():
     keys = np.random.default_rng(4).integers(0, 2**63, 5000, dtype=np.uint64)
     counts = np.random.default_rng(5).integers(1, 10_000, 5000)
