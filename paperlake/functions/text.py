@@ -56,3 +56,8 @@ def flatten_authors(col, given_name_first: bool = False) -> Column:
 def join_authors(col) -> Column:
     """Authors joined by a comma and a space for display."""
     return F.array_join(_c(col), ", ")
+
+
+def words(col) -> Column:
+    """The unbroken runs of letters and decimal digits in a text, in lower case and in order; null for null."""
+    return F.transform(F.regexp_extract_all(col, F.lit(r"([\p{L}\p{Nd}]+)"), 1), F.lower)

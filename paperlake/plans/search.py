@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paperlake.operators import knn_graph, similarity
+from paperlake.operators import knn_graph, similarity, text_index
+from paperlake.session import durable
 from paperlake.tables import read_table
 
 
@@ -94,3 +96,52 @@ def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def related_papers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The 10 most similar other papers of every embedded paper."""
     return knn_graph.related_papers(read_table(spark, tables_dir, "paper_vectors"), k)
+
+
+def text_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The 10 papers that match each query text best by their words, for names, acronyms and rare terms."""
+    queries = read_table(spark, tables_dir, "search_queries")
+    index = text_index.build_index(read_table(spark, tables_dir, "papers_current"), only=text_index.query_words(queries))
+    return text_index.search(durable(index), queries, k)
+
+
+def rag_retrieval(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The 10 papers, with their text, that a language model should answer each question from.
+
+    They come from a search by words and one by vectors, merged by rank.
+    """
+    queries = read_table(spark, tables_dir, "search_queries").where(F.exists("embedding", lambda x: x != 0))
+    by_vector = similarity.vector_search(queries, read_table(spark, tables_dir, "paper_vectors"), k)
+    return text_index.fuse_ranks(text_search(spark, tables_dir, k), by_vector, read_table(spark, tables_dir, "papers_current"), k)
+
+
+TEXT_SEARCH_SQL = r"""
+WITH docs AS (SELECT row_number() OVER () AS doc, arxiv_id,
+    regexp_extract_all(coalesce(title, '') || ' ' || coalesce(abstract, ''), '[\p{L}\p{Nd}]+') AS words FROM papers_current),
+counts AS (SELECT doc, arxiv_id, len(words) AS l, lower(w) AS word, count(*) AS f
+           FROM (SELECT doc, arxiv_id, words, unnest(words) AS w FROM docs) GROUP BY ALL),
+rarity AS (SELECT word, count(*) AS n FROM counts GROUP BY word),
+total AS (SELECT count(*) AS docs, avg(len(words)) AS a FROM docs),
+terms AS (SELECT DISTINCT query_id, lower(w) AS word
+          FROM (SELECT query_id, unnest(regexp_extract_all(query_text, '[\p{L}\p{Nd}]+')) AS w FROM search_queries)),
+scores AS (SELECT query_id, doc, arxiv_id,
+             round(sum(ln(1 + (docs - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * l / a))), 12) AS score
+           FROM terms JOIN counts USING (word) JOIN rarity USING (word), total GROUP BY ALL)
+SELECT query_id, rank, arxiv_id, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, arxiv_id) AS INT) AS rank FROM scores)
+WHERE rank <= 10
+"""
+
+RAG_RETRIEVAL_SQL = f"""
+WITH by_word AS (SELECT query_id, arxiv_id, min(rank) AS word_rank FROM ({TEXT_SEARCH_SQL}) GROUP BY ALL),
+by_vector AS (SELECT query_id, arxiv_id, min(rank) AS vector_rank FROM ({VECTOR_SEARCH_SQL})
+              WHERE query_id IN (SELECT query_id FROM search_queries WHERE len(list_filter(embedding, lambda x: x != 0)) > 0)
+              GROUP BY ALL),
+texts AS (SELECT arxiv_id, min(coalesce(title, '') || chr(10) || coalesce(abstract, '')) AS text FROM papers_current GROUP BY ALL),
+scores AS (SELECT query_id, arxiv_id, word_rank, vector_rank, text,
+             coalesce(1 / (60 + word_rank), 0) + coalesce(1 / (60 + vector_rank), 0) AS score
+           FROM by_word FULL JOIN by_vector USING (query_id, arxiv_id) JOIN texts USING (arxiv_id))
+SELECT query_id, rank, arxiv_id, score, word_rank, vector_rank, text FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, arxiv_id) AS INT) AS rank FROM scores)
+WHERE rank <= 10
+"""

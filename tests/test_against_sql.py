@@ -61,6 +61,8 @@ CASES = [
     (search.search_hydrate, search.SEARCH_HYDRATE_SQL),
     (search.keyword_top_n, search.KEYWORD_TOP_N_SQL),
     (search.approx_vector_search, search.VECTOR_SEARCH_SQL),
+    (search.text_search, search.TEXT_SEARCH_SQL),
+    (search.rag_retrieval, search.RAG_RETRIEVAL_SQL),
     (embedding.keyword_and_embedding_rows, embedding.KEYWORD_AND_EMBEDDING_ROWS_SQL),
     (embedding.pending_papers, embedding.PENDING_PAPERS_SQL),
     (embedding.encoder_input, embedding.ENCODER_INPUT_SQL),
