@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paperlake.operators import models, reports
+from paperlake.operators import author_counts, models, reports, topics
+from paperlake.session import scratch_path
 from paperlake.tables import read_table
 
 
@@ -159,3 +160,27 @@ GROUP BY 1, 2
 def code_repositories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Code repositories linked from the comment or abstract of each stored paper."""
     return reports.code_repositories(read_table(spark, tables_dir, "papers_current"))
+
+
+def distinct_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different authors per category and range of years, 2015 to 2026, answered from stored monthly sketches."""
+    path = scratch_path(spark, "author-sketches")
+    author_counts.monthly_sketches(fact_mart(spark, tables_dir)).write.parquet(path)
+    return author_counts.authors_by_range(spark.read.parquet(path), 2015, 2026)
+
+
+def emerging_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months in which a keyword was suddenly used far more often than usual."""
+    return topics.emerging_topics(read_table(spark, tables_dir, "paper_keywords"), read_table(spark, tables_dir, "papers_current"))
+
+
+# Exact counts, from which the estimates of distinct_authors may differ by 5 %.
+DISTINCT_AUTHORS_SQL = r"""
+WITH names AS (SELECT DISTINCT t.name AS category, submission_year AS year,
+    array_to_string(list_sort(regexp_extract_all(lower(author), '[^\s]+')), ' ') AS author
+  FROM (SELECT primary_category, submission_year, unnest(authors) AS author FROM papers_current) p
+  LEFT JOIN taxonomy t ON t.category_id = p.primary_category)
+SELECT category, a.y AS first_year, b.y AS last_year, count(DISTINCT author) AS authors
+FROM names, range(2015, 2027) a(y), range(2015, 2027) b(y)
+WHERE author != '' AND year BETWEEN a.y AND b.y GROUP BY ALL
+"""
