@@ -61,3 +61,9 @@ def join_authors(col) -> Column:
 def words(col) -> Column:
     """The unbroken runs of letters and decimal digits in a text, in lower case and in order; null for null."""
     return F.transform(F.regexp_extract_all(col, F.lit(r"([\p{L}\p{Nd}]+)"), 1), F.lower)
+
+
+def name_key(name) -> Column:
+    """A name's words in lower case and sorted, so that word order and letter case don't matter; blank names give ''."""
+    parts = F.regexp_extract_all(F.lower(_c(name)), F.lit(rf"({_TOKEN})"), 1)
+    return F.array_join(F.array_sort(parts), " ")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperlake.functions.text import name_key
+
 # 2^14 registers: a standard error of 0.8 %, in at most 16 KB per category and month.
 SKETCH_SIZE = 14
 
@@ -21,8 +23,7 @@ def monthly_sketches(fct: DataFrame) -> DataFrame:
     Null and blank names do not count. A null category is a group of its own.
     """
     named = fct.select("category", "year", "month", F.explode("authors").alias("name"))
-    parts = F.regexp_extract_all(F.lower("name"), F.lit(r"(?U)([^\s\x1c-\x1f]+)"), 1)
-    names = named.withColumn("name", F.array_join(F.array_sort(parts), " ")).where("name != ''")
+    names = named.withColumn("name", name_key("name")).where("name != ''")
     return names.groupBy("category", "year", "month").agg(F.hll_sketch_agg("name", SKETCH_SIZE).alias("authors"))
 
 
