@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,10 @@ from paperlake.session import durable
 
 BURST_FACTOR = 3
 
+BURSTS = pa.schema(
+    [("keyword", pa.string()), ("start_month", pa.int32()), ("end_month", pa.int32()), ("papers", pa.int64()), ("strength", pa.float64())]
+)
+
 
 def burst_months(normal: np.ndarray, burst: np.ndarray, entry: float) -> np.ndarray:
     """Which months are bursts in the cheapest sequence, given each month's cost in both states.
@@ -46,23 +50,19 @@ def _keyword_bursts(papers: np.ndarray, first_month: int):
     """Bursts of one keyword, whose rows hold its papers per month."""
     total = int(papers.sum())
 
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
+    def run(rows: pa.Table) -> pa.Table:
         used = np.zeros(len(papers))
-        used[rows["month"].to_numpy() - first_month] = rows["papers"]
+        used[rows["month"].to_numpy() - first_month] = rows["papers"].to_numpy()
         share = used.sum() / total
         normal, burst = (-(used * math.log(q) + (papers - used) * math.log1p(-q)) for q in (share, BURST_FACTOR * share))
         inside = np.concatenate([[False], burst_months(normal, burst, math.log(len(papers))), [False]]).astype(int)
         starts, ends = np.flatnonzero(np.diff(inside) == 1), np.flatnonzero(np.diff(inside) == -1)
         name = [(m // 12 * 100 + m % 12 + 1) for m in range(first_month, first_month + len(papers))]
-        return pd.DataFrame(
-            {
-                "keyword": [rows["keyword"].iloc[0]] * len(starts),
-                "start_month": [name[a] for a in starts],
-                "end_month": [name[b - 1] for b in ends],
-                "papers": [int(used[a:b].sum()) for a, b in zip(starts, ends)],
-                "strength": [float((normal - burst)[a:b].sum()) for a, b in zip(starts, ends)],
-            }
-        )
+        keyword = rows["keyword"][0].as_py()
+        found = [
+            (keyword, name[a], name[b - 1], int(used[a:b].sum()), float((normal - burst)[a:b].sum())) for a, b in zip(starts, ends)
+        ]
+        return pa.Table.from_pylist([dict(zip(BURSTS.names, row)) for row in found], schema=BURSTS)
 
     return run
 
@@ -83,6 +83,6 @@ def emerging_topics(keywords: DataFrame, papers: DataFrame) -> DataFrame:
 
     series = uses.where("keyword IS NOT NULL").groupBy("keyword", "month").agg(F.count("*").alias("papers"))
     rare = series.groupBy("keyword").agg(F.sum("papers").alias("n")).where(BURST_FACTOR * F.col("n") < int(counts.sum())).select("keyword")
-    return series.join(rare, "keyword").groupBy("keyword").applyInPandas(
+    return series.join(rare, "keyword").groupBy("keyword").applyInArrow(
         _keyword_bursts(counts, first), "keyword string, start_month int, end_month int, papers long, strength double"
     )

@@ -43,6 +43,8 @@ def test_planted_burst_is_found(spark):
             keywords.append((name, "common"))
             if i < (20 if month in (11, 13) else 1):
                 keywords += [(name, "hot")] * 2
+            if i == 5:
+                keywords.append((name, "steady"))
     papers.append(("undated", None))
     keywords += [("undated", "hot"), ("unknown", "hot"), ("0-0", None)]
     args = spark.createDataFrame(keywords, "arxiv_id string, keyword string"), spark.createDataFrame(papers, "arxiv_id string, date_published date")
@@ -68,3 +70,8 @@ def test_authors_of_several_months_count_once(spark):
     found = author_counts.authors_by_range(author_counts.monthly_sketches(fct), 2019, 2021).collect()
     assert {(r.category, r.first_year, r.last_year) for r in found} == {(None, a, b) for a in (2019, 2020) for b in (2020, 2021)}
     assert all(abs(r.authors - 3000) <= 150 for r in found)
+
+
+def test_bursts_of_stored_keywords(spark, data_root):
+    rows = dashboard.emerging_topics(spark, os.path.join(data_root, "sf0.1")).collect()
+    assert rows and all(r.start_month <= r.end_month and r.strength > 0 for r in rows)
