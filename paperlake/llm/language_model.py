@@ -90,7 +90,8 @@ class CountFilter:
         return first, (first * _MIX) | np.uint64(1)
 
     def _place(self, first: np.ndarray) -> np.ndarray:
-        return (first >> np.uint64(8)) % self.size
+        """The bit for each number, by its upper half. A filter has less than 2^32 bits."""
+        return ((first >> np.uint64(32)) * self.size) >> np.uint64(32)
 
     def steps(self, keys: np.ndarray) -> np.ndarray:
         """The step of each key, from 1; 0 for keys that are not held."""
@@ -112,8 +113,11 @@ class CountFilter:
         return counts_of(self.steps(keys))
 
 
+_COUNTS = np.append(0.0, STEP ** np.arange(255.0))
+
+
 def counts_of(steps: np.ndarray) -> np.ndarray:
-    return np.where(steps > 0, STEP ** (steps - 1.0), 0.0)
+    return _COUNTS[steps]
 
 
 class FilterPart:
@@ -133,9 +137,12 @@ class FilterPart:
         return steps
 
 
-def look_up(part: FilterPart, tokens: np.ndarray, previous: np.ndarray) -> np.ndarray:
-    """Three rows of steps, by token: its count, its count over what it leaves to other words, and its count after the one before."""
-    distinct, at = np.unique(tokens, return_inverse=True)
+def look_up(part: FilterPart, distinct: np.ndarray, at: np.ndarray, previous: np.ndarray) -> np.ndarray:
+    """Three rows of steps, by token: its count, its count over what it leaves to other words, and its count after the one before.
+
+    The tokens are ``distinct[at]``, with ``distinct`` sorted.
+    """
+    tokens = distinct[at]
     pairs, place = np.unique(_pair_keys(tokens[previous], _after(tokens[previous], tokens)), return_inverse=True)
     return np.stack([part.steps(distinct)[at], part.steps(~distinct[::-1])[::-1][at], part.steps(pairs)[place]])
 
@@ -238,14 +245,20 @@ def _frequent_pairs(counted: pa.Table) -> pa.Table:
     return pa.table({"before": before[first][held].view(np.int64), "pair": keys[held].view(np.int64), "n": counts[held]})
 
 
-def _found_steps(part: FilterPart, batch: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """Texts of a batch as tokens, all tokens, the places of those before them, and their steps in this part and the earlier ones."""
+def _found_steps(part: FilterPart, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of a batch.
+
+    Returns the number of them in each text, the distinct ones, the place of each
+    among these, the place of the one before it, and its steps in this part of the
+    filter and the earlier ones.
+    """
     texts = [_tokens(t) for t in batch.column(1).to_pylist()]
     tokens, previous = _concatenated(texts)
-    steps, before = look_up(part, tokens, previous), batch.column(2).to_pylist()
+    distinct, at = np.unique(tokens, return_inverse=True)
+    steps, before = look_up(part, distinct, at, previous), batch.column(2).to_pylist()
     if before[0] is not None:
         steps = np.maximum(steps, np.concatenate([np.frombuffer(b, np.uint8).reshape(3, -1) for b in before], 1))
-    return texts, tokens, previous, steps
+    return np.array([len(t) for t in texts]), distinct, at, previous, steps
 
 
 def _look_up_rows(shared):
@@ -254,9 +267,8 @@ def _look_up_rows(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             if batch.num_rows:
-                texts, *_, steps = _found_steps(shared.value, batch)
-                ends = np.cumsum([len(t) for t in texts])[:-1]
-                found = pa.array([part.tobytes() for part in np.split(steps, ends, axis=1)], pa.binary())
+                sizes, *_, steps = _found_steps(shared.value, batch)
+                found = pa.array([part.tobytes() for part in np.split(steps, np.cumsum(sizes)[:-1], axis=1)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["doc_id", "text", "steps"])
 
     return run
@@ -271,20 +283,20 @@ def _score_rows(shared, held, total: int, kinds: int):
         for batch in small_batches(batches):
             if not batch.num_rows:
                 continue
-            texts, tokens, previous, steps = _found_steps(shared.value, batch)
-            sizes = np.array([len(t) for t in texts])
+            sizes, distinct, at, previous, steps = _found_steps(shared.value, batch)
             first = np.cumsum(sizes) - sizes
             logs = log_probability(steps, previous, total, kinds)
-            exact = exact_counts(held.value, tokens)
+            counts = exact_counts(held.value, distinct)
+            exact, known_logs = counts[at], np.where(counts > 0, np.log10(counts + 1.0), 0.0)[at]
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             known = np.add.reduceat((exact > 0).astype(np.int64), first)
-            base = np.add.reduceat(np.where(exact > 0, np.log10(exact + 1.0), 0.0), first)
+            base = np.add.reduceat(known_logs, first)
             none = np.zeros(len(ids), np.int64)
             totals = [ids, ids, none, sizes, known, base, np.add.reduceat(logs, first)]
             rare = exact == 0
             owner = np.repeat(ids, sizes)[rare]
             none = np.zeros(len(owner), np.int64)
-            rest = [owner, tokens[rare].view(np.int64), none + 1, none, none, none, none]
+            rest = [owner, distinct[at[rare]].view(np.int64), none + 1, none, none, none, none]
             for columns in (totals, rest):
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(k.to_pandas_dtype()), k) for c, k in zip(columns, types)], names)
 
