@@ -4,6 +4,9 @@ Text is normalised to lower-case words. A passage matches a template if the Dice
 coefficient of their word bigrams reaches the threshold. That bounds the sizes:
 a text with too few bigrams cannot match a longer template, which is then not
 compared. The other templates are slid over the text.
+
+Notices of related licences differ by a single word. A passage therefore also
+needs the same version numbers and the same telling words as the template.
 """
 
 from __future__ import annotations
@@ -27,17 +30,38 @@ TEMPLATES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files, to deal in the Software without restriction.",
     ],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright to this work."],
     "all-rights-reserved": ["All rights reserved."],
 }
+# GNU licences: identifier, name and version as notices give them.
+GNU = [
+    ("GPL-1.0", "General", "1"),
+    ("GPL-2.0", "General", "2"),
+    ("GPL-3.0", "General", "3"),
+    ("LGPL-2.1", "Lesser General", "2.1"),
+    ("LGPL-3.0", "Lesser General", "3"),
+    ("AGPL-3.0", "Affero General", "3"),
+]
+for _id, _name, _version in GNU:
+    TEMPLATES[_id] = [
+        f"This work is licensed under the GNU {_name} Public License, version {_version}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+        f" {_name} Public License as published by the Free Software Foundation, either version {_version} of the License,"
+        " or (at your option) any later version.",
+    ]
+for _kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for _version in ("3.0", "4.0"):
+        TEMPLATES[f"CC-{_kind}-{_version}"] = [f"Licensed under CC {_kind} {_version}."]
+TEMPLATES["CC-BY-4.0"].append("This work is licensed under a Creative Commons Attribution 4.0 International License.")
+
+# Words that tell related licences apart, beside numbers.
+TELLING = {b"affero", b"lesser", b"sa", b"nc", b"nd", b"sharealike", b"noncommercial", b"noderivatives"}
 _WORD = re.compile(rb"[a-z0-9]+(?:\.[0-9]+)*")
 
 
@@ -52,6 +76,11 @@ def dice(a: list[bytes], b: list[bytes]) -> float:
     return 2 * (x & y).total() / max(1, x.total() + y.total())
 
 
+def telling_words(words: list[bytes]) -> set[bytes]:
+    """The numbers and telling words of a passage."""
+    return {w for w in words if w in TELLING or w[:1].isdigit()}
+
+
 class LicenseScanner:
     """Templates with a table of the bigrams that each of them has."""
 
@@ -82,8 +111,9 @@ class LicenseScanner:
             shared = np.concatenate([[0], np.cumsum(self.has[pairs, at])])
             shared = shared[width:] - shared[:-width]
             for start in np.flatnonzero(2 * shared >= self.threshold * (size + width)).tolist():
-                likeness = dice(words[start : start + width + 1], template)
-                if likeness >= self.threshold:
+                passage = words[start : start + width + 1]
+                likeness = dice(passage, template)
+                if likeness >= self.threshold and telling_words(passage) == telling_words(template):
                     found.append((name, likeness, start, width + 1))
         taken: list[tuple[str, float, int, int]] = []
         for match in sorted(found, key=lambda m: (-m[1], -m[3], m[2], m[0])):

@@ -205,6 +205,21 @@ def test_choice_of_visits_needs_little_memory():
     assert index.ranks(rows[:20], walked[np.arange(20), places]).tolist() == places.tolist()
 
 
+@pytest.mark.parametrize("text, license", [
+    ("This work is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("This work is licensed under the GNU General Public License, version 1.", "GPL-1.0"),
+    ("This work is licensed under the GNU General Public License, version 9.", None),
+    ("Licensed under CC BY-SA 3.0", "CC-BY-SA-3.0"),
+    ("Licensed under CC BY 3.0", "CC-BY-3.0"),
+    ("Copyright 2020 A. Example. This program is free software; you can redistribute it and/or modify it under the terms of"
+     " the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or"
+     " (at your option) any later version. 59 Temple Place", "GPL-2.0"),
+])
+def test_related_licenses_are_told_apart(text, license):
+    found = licenses.LicenseScanner(licenses.TEMPLATES, 0.8).find(text)
+    assert [name for name, *_ in found] == ([license] if license else [])
+
+
 def test_license_notices(spark):
     texts = [
         "ka lo mi.\nLicensed under the Apache License, Version 2.0.\nra te",
