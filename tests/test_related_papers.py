@@ -56,3 +56,22 @@ def test_graph_finds_most_neighbours_in_bounded_groups(spark, monkeypatch):
     docs = spark.createDataFrame([(i, v.tolist(), NOW) for i, v in zip(ids, vectors)], SCHEMA)
     assert recall(knn_graph.related_papers(docs, k=10).collect(), ids, vectors, 10) >= 0.9
     assert sizes
+
+
+def test_groups_of_a_large_table_hold_one_byte_per_component(spark, monkeypatch):
+    """A vector is copied into about thirty groups, so full vectors would fill the disks."""
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(150, 16))
+    ids = [f"p{i}" for i in range(len(vectors))]
+    sizes = []
+    monkeypatch.setattr(knn_graph, "GROUP_ROWS", 100)
+    compared = knn_graph._neighbours_compared
+
+    def watched(edges, units, *args):
+        sizes.extend(r[0] for r in units.selectExpr("octet_length(CAST(unit AS binary))").distinct().collect())
+        return compared(edges, units, *args)
+
+    monkeypatch.setattr(knn_graph, "_neighbours_compared", watched)
+    docs = spark.createDataFrame([(i, v.tolist(), NOW) for i, v in zip(ids, vectors)], SCHEMA)
+    assert recall(knn_graph.related_papers(docs, k=10).collect(), ids, vectors, 10) >= 0.9
+    assert set(sizes) == {16}
