@@ -178,3 +178,11 @@ def test_equal_vectors_rank_by_id_however_they_are_stored(spark):
     for parts in (1, 3, 7):
         hits = similarity.vector_search(queries, vectors.repartition(parts), k=3).orderBy("rank").collect()
         assert [h.arxiv_id for h in hits] == ["a", "b", "c"]
+
+
+def test_pairs_leave_a_task_in_small_batches():
+    rng = np.random.default_rng(5)
+    queries, vectors = rng.normal(size=(600, 4)), rng.normal(size=(5_000, 4))
+    made = similarity._pairs_fn(_Value((np.arange(600), similarity.normalise(queries))))([_batch(vectors, [f"p{i}" for i in range(5_000)])])
+    sizes = [len(b) for b in made]
+    assert sum(sizes) == 3_000_000 and max(sizes) <= 1_000_000
