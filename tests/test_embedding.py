@@ -167,3 +167,13 @@ def test_two_pass_with_an_empty_vocabulary(spark):
     row = embedding.two_pass_embed(papers, terms, enc).first()
     assert row.keywords == [] and row.scores == []
     assert np.array_equal(np.asarray(row.embedding), enc.encode(["t[SEP]a[SEP]"])[0])
+
+
+def test_vocabulary_is_broadcast_without_zeros(spark):
+    enc = embedding.HashingEncoder(dim=768)
+    words = [f"term{i} of{i % 9}" for i in range(200)]
+    names, packed = embedding.collect_vocabulary(_terms(spark, enc, words))
+    full = enc.encode(sorted(words))
+    assert names.tolist() == sorted(words)
+    assert np.allclose(packed.rows(np.arange(200)), full / np.linalg.norm(full, axis=1, keepdims=True))
+    assert len(packed.values) == np.count_nonzero(full) < 200 * 5
