@@ -98,3 +98,14 @@ def test_quality_without_queries(spark):
 def test_titles_find_their_papers(spark, data_root):
     row = jobs.semantic_search_quality(spark, f"{data_root}/sf0.1").first()
     assert row.queries > 1000 and row.accuracy >= 0.9
+
+
+def test_searches_are_gathered_without_zeros(spark, monkeypatch):
+    vectors = np.zeros((20, 500))
+    vectors[np.arange(20), np.arange(20)] = 1
+    frame = spark.createDataFrame([(f"p{i}", v.tolist()) for i, v in enumerate(vectors)], "arxiv_id string, embedding array<double>")
+    stored = []
+    monkeypatch.setattr(search_quality, "durable", lambda df, real=search_quality.durable: stored.append(real(df)) or stored[-1])
+    assert tuple(search_quality.own_paper_found(frame, frame, 1).first()) == (20, 20, 1.0)
+    held = [len(v) for row in stored[0].collect() for v in row if isinstance(v, list)]
+    assert max(held) == 1
