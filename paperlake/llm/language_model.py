@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm.key_filter import blocks, bucket_bits, unpacked
-from paperlake.llm.words import WordHashes, small_batches, worker_memory, words
+from paperlake.llm.words import coded_words, small_batches
 from paperlake.session import durable
 
 # Exact counts are broadcast for words that make up one in so many tokens; those of others are joined.
@@ -35,6 +35,8 @@ STEP = 1.2
 BITS_PER_ENTRY, PROBES = 12, 4
 # Entries of a segment, and of all segments that are broadcast at once (150 MB).
 SEGMENT_ENTRIES, PART_ENTRIES = 2_000_000, 100_000_000
+# Text that a task scores at once, beside the filter.
+BATCH_BYTES = 8 << 20
 # Times that a word pair must occur to be held.
 LEAST_PAIRS = 2
 # Weight of the uniform part in the words' own probabilities.
@@ -47,11 +49,6 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 END = b"\n"
 
 
-def _tokens(text: str | None) -> np.ndarray:
-    """Hashes of the lower-cased words of a text and of its end."""
-    return worker_memory(WordHashes)([*words(text, lower=True), END])
-
-
 def _after(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """A hash of every token with the one before it."""
     mixed = (before ^ (before >> np.uint64(31))) * _MIX + tokens
@@ -64,6 +61,18 @@ def _pair_keys(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
+def _starts(keys: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the probes of each key begin, and how far apart they are."""
+    first = (keys + np.uint64(step)) * _MIX
+    first ^= first >> np.uint64(32)
+    return first, (first * _MIX) | np.uint64(1)
+
+
+def _place(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The bit for each number, by its upper half. A filter has less than 2^32 bits."""
+    return ((first >> np.uint64(32)) * size) >> np.uint64(32)
+
+
 class CountFilter:
     """Bloom filter of keys with counts, of 1 or more, each rounded down to a step of a logarithmic scale."""
 
@@ -72,41 +81,14 @@ class CountFilter:
         self.size = np.uint64(max(64, int(steps.sum()) * BITS_PER_ENTRY))
         bits = np.zeros(int(self.size), bool)
         for step in range(1, int(steps.max(initial=0)) + 1):
-            first, apart = self._starts(keys[steps >= step], step)
+            first, apart = _starts(keys[steps >= step], step)
             for probe in range(PROBES):
-                bits[self._place(first + np.uint64(probe) * apart)] = True
+                bits[_place(first + np.uint64(probe) * apart, self.size)] = True
         self.bits = np.packbits(bits)
 
-    @classmethod
-    def stored(cls, size: int, bits: bytes) -> CountFilter:
-        found = cls.__new__(cls)
-        found.size, found.bits = np.uint64(size), np.frombuffer(bits, np.uint8)
-        return found
-
-    def _starts(self, keys: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where the probes of each key begin, and how far apart they are."""
-        first = (keys + np.uint64(step)) * _MIX
-        first ^= first >> np.uint64(32)
-        return first, (first * _MIX) | np.uint64(1)
-
-    def _place(self, first: np.ndarray) -> np.ndarray:
-        """The bit for each number, by its upper half. A filter has less than 2^32 bits."""
-        return ((first >> np.uint64(32)) * self.size) >> np.uint64(32)
-
     def steps(self, keys: np.ndarray) -> np.ndarray:
         """The step of each key, from 1; 0 for keys that are not held."""
-        steps, left, step = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
-        while len(left) and step < 256:
-            first, apart = self._starts(keys[left], step)
-            for _ in range(PROBES):
-                place = self._place(first)
-                held = self.bits[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8) & 128 > 0
-                # Most keys that are not held go after the first probe.
-                left, apart = left[held], apart[held]
-                first = first[held] + apart
-            steps[left] = step
-            step += 1
-        return steps
+        return FilterPart(0, [(0, int(self.size), self.bits)]).steps(keys)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Counts rounded down to their step; 0 for keys that are not held."""
@@ -121,44 +103,63 @@ def counts_of(steps: np.ndarray) -> np.ndarray:
 
 
 class FilterPart:
-    """Some of the segments of a filter. The highest ``bits`` bits of a key name its segment."""
+    """Some of the segments of a filter, as rows (segment, size, bits). The highest ``bits`` bits of a key name its segment."""
 
-    def __init__(self, bits: int, rows: list[tuple[int, int, bytes]]) -> None:
+    def __init__(self, bits: int, rows: list[tuple]) -> None:
         self.bits = bits
-        self.filters = {segment: CountFilter.stored(size, held) for segment, size, held in rows}
+        # All segments lie one after the other, so that keys of all are looked up at once. Others have one bit, which is not set.
+        self.held = np.concatenate([np.zeros(1, np.uint8), *(np.frombuffer(held, np.uint8) for *_, held in rows)])
+        self.sizes, self.first_bits = np.ones(1 << bits, np.uint64), np.zeros(1 << bits, np.uint64)
+        end = 8
+        for segment, size, held in rows:
+            self.sizes[segment], self.first_bits[segment] = size, end
+            end += 8 * len(held)
 
     def steps(self, keys: np.ndarray) -> np.ndarray:
-        """The step of each of the sorted ``keys`` whose segment is here; 0 for others."""
-        starts = np.searchsorted(keys, np.arange(1 << self.bits, dtype=np.uint64) << np.uint64(64 - self.bits))
-        ends = np.append(starts[1:], len(keys))
-        steps = np.zeros(len(keys), np.uint8)
-        for segment, found in self.filters.items():
-            steps[starts[segment] : ends[segment]] = found.steps(keys[starts[segment] : ends[segment]])
+        """The step of each key whose segment is here; 0 for others. Sorted keys are found faster."""
+        segments = (keys >> np.uint64(64 - self.bits)).astype(np.int32) if self.bits else np.zeros(len(keys), np.int32)
+        steps, left, step = np.zeros(len(keys), np.uint8), np.arange(len(keys)), 1
+        while len(left) and step < 256:
+            first, apart = _starts(keys[left], step)
+            for _ in range(PROBES):
+                own = segments[left]
+                place = self.first_bits[own] + _place(first, self.sizes[own])
+                held = self.held[place >> np.uint64(3)] << (place & np.uint64(7)).astype(np.uint8) & 128 > 0
+                # Most keys that are not held go after the first probe.
+                left, apart = left[held], apart[held]
+                first = first[held] + apart
+            steps[left] = step
+            step += 1
         return steps
 
 
-def look_up(part: FilterPart, distinct: np.ndarray, at: np.ndarray, previous: np.ndarray) -> np.ndarray:
-    """Three rows of steps, by token: its count, its count over what it leaves to other words, and its count after the one before.
+def look_up(part: FilterPart, distinct: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Steps of words, and of word pairs.
 
-    The tokens are ``distinct[at]``, with ``distinct`` sorted.
+    A word of ``distinct``, which is sorted, has two: of its count, and of its count over
+    what it leaves to other words. A pair holds the places of its words, as ``_pairs`` gives them.
     """
-    tokens = distinct[at]
-    pairs, place = np.unique(_pair_keys(tokens[previous], _after(tokens[previous], tokens)), return_inverse=True)
-    return np.stack([part.steps(distinct)[at], part.steps(~distinct[::-1])[::-1][at], part.steps(pairs)[place]])
+    before, word = distinct[pairs >> 32], distinct[pairs & 0xFFFFFFFF]
+    keys = _pair_keys(before, _after(before, word))
+    order = keys.argsort()
+    steps = np.empty(len(keys), np.uint8)
+    steps[order] = part.steps(keys[order])
+    return np.stack([part.steps(distinct), part.steps(~distinct[::-1])[::-1]]), steps
 
 
-def log_probability(steps: np.ndarray, previous: np.ndarray, total: int, kinds: int) -> np.ndarray:
-    """log10 of each token's probability after the one at ``previous``, given what ``look_up`` found.
+def log_probability(words: np.ndarray, pairs: np.ndarray, steps: np.ndarray, total: int, kinds: int) -> np.ndarray:
+    """log10 of the probability of each pair's second word after its first, given what ``look_up`` found.
 
     A pair has its share, less a discount, among the first word's followers. What
     all discounts and rare pairs leave goes to all words in proportion to their
     own probabilities, which mix their share of the text with a uniform one.
     """
-    count, left, pair = counts_of(steps)
+    (count, left), pair = counts_of(words), counts_of(steps)
     own = (1 - UNIFORM_WEIGHT) * count / max(1, total) + UNIFORM_WEIGHT / (kinds + 1)
-    rest = (1 / np.where(left > 0, left * STEP, 1))[previous]
-    share = np.where(pair > 0, LEAST_PAIRS * pair - DISCOUNT, 0) / np.maximum(1, count[previous] * STEP)
-    return np.log10(np.minimum(1, share + rest * own))
+    rest = 1 / np.where(left > 0, left * STEP, 1)
+    before, word = pairs >> 32, pairs & 0xFFFFFFFF
+    share = np.where(pair > 0, LEAST_PAIRS * pair - DISCOUNT, 0) / np.maximum(1, count * STEP)[before]
+    return np.log10(np.minimum(1, share + rest[before] * own[word]))
 
 
 def _segment(entries: pa.Table) -> pa.Table:
@@ -191,7 +192,8 @@ def _filter_parts(counts: DataFrame, texts: DataFrame) -> list[Callable[[], Filt
     width = max(1, segments * PART_ENTRIES // max(PART_ENTRIES, total))
 
     def part(first: int) -> FilterPart:
-        return FilterPart(bits, [tuple(r) for r in built.where(F.col("segment").between(first, first + width - 1)).collect()])
+        rows = built.where(F.col("segment").between(first, first + width - 1)).toArrow()
+        return FilterPart(bits, [*zip(rows["segment"].to_pylist(), rows["size"].to_pylist(), (b.as_buffer() for b in rows["bits"]))])
 
     return [partial(part, first) for first in range(0, segments, width)]
 
@@ -205,19 +207,19 @@ def exact_counts(held: tuple[np.ndarray, np.ndarray], tokens: np.ndarray) -> np.
     return np.where(known[at] == tokens, counts[at], 0)
 
 
-def _concatenated(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens, and for each the place of the one before it in its text; the first follows the end."""
-    sizes = np.array([len(t) for t in texts], np.int64)
-    previous = np.arange(sizes.sum()) - 1
-    previous[np.cumsum(sizes) - sizes] = np.cumsum(sizes) - 1
-    return np.concatenate([np.empty(0, np.uint64), *texts]), previous
+def _pairs(at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each word with the one before it in its text, by their places ``at``; the first follows the end."""
+    before = np.roll(at, 1)
+    before[np.cumsum(sizes) - sizes] = at[np.cumsum(sizes) - 1]
+    return before << 32 | at
 
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        tokens, _ = _concatenated([_tokens(t) for t in batch.column(0).to_pylist()])
-        distinct, counts = np.unique(tokens, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["word", "n"])
+        distinct, at, _ = coded_words(batch.column(0), END)
+        counts = np.bincount(at, minlength=len(distinct))
+        held = counts > 0
+        yield pa.RecordBatch.from_arrays([pa.array(distinct[held].view(np.int64)), pa.array(counts[held])], ["word", "n"])
 
 
 def _pair_blocks(bits: int):
@@ -225,11 +227,11 @@ def _pair_blocks(bits: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            tokens, previous = _concatenated([_tokens(t) for t in batch.column(0).to_pylist()])
-            before = tokens[previous]
-            after, first, counts = np.unique(_after(before, tokens), return_index=True, return_counts=True)
-            order = before[first].argsort()
-            after, before, counts = after[order], before[first][order], counts[order]
+            distinct, at, sizes = coded_words(batch.column(0), END)
+            # Places follow the hashes, so the pairs of a block are sorted by their first words.
+            pairs, counts = np.unique(_pairs(at, sizes), return_counts=True)
+            before = distinct[pairs >> 32]
+            after = _after(before, distinct[pairs & 0xFFFFFFFF])
             yield blocks(after >> np.uint64(64 - bits), before, after.astype(np.uint32), counts.astype(np.uint32))
 
     return run
@@ -245,31 +247,34 @@ def _frequent_pairs(counted: pa.Table) -> pa.Table:
     return pa.table({"before": before[first][held].view(np.int64), "pair": keys[held].view(np.int64), "n": counts[held]})
 
 
-def _found_steps(part: FilterPart, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of a batch.
+class _Found:
+    """The words and word pairs of a batch of texts, and their steps in a part of the filter and the earlier ones."""
 
-    Returns the number of them in each text, the distinct ones, the place of each
-    among these, the place of the one before it, and its steps in this part of the
-    filter and the earlier ones.
-    """
-    texts = [_tokens(t) for t in batch.column(1).to_pylist()]
-    tokens, previous = _concatenated(texts)
-    distinct, at = np.unique(tokens, return_inverse=True)
-    steps, before = look_up(part, distinct, at, previous), batch.column(2).to_pylist()
-    if before[0] is not None:
-        steps = np.maximum(steps, np.concatenate([np.frombuffer(b, np.uint8).reshape(3, -1) for b in before], 1))
-    return np.array([len(t) for t in texts]), distinct, at, previous, steps
+    def __init__(self, part: FilterPart, batch: pa.RecordBatch) -> None:
+        self.distinct, self.at, self.sizes = coded_words(batch.column(1), END)
+        self.pairs, self.place = np.unique(_pairs(self.at, self.sizes), return_inverse=True)
+        self.words, self.steps = look_up(part, self.distinct, self.pairs)
+        before = batch.column(2)
+        if before[0].is_valid:
+            earlier = np.concatenate([np.frombuffer(b, np.uint8).reshape(3, -1) for b in before.to_pylist()], 1)
+            words, steps = np.zeros_like(self.words), np.zeros_like(self.steps)
+            words[:, self.at], steps[self.place] = earlier[:2], earlier[2]
+            self.words, self.steps = np.maximum(self.words, words), np.maximum(self.steps, steps)
+
+    def by_text(self) -> list[bytes]:
+        """Three rows of steps for each text, by token."""
+        steps = np.vstack([self.words[:, self.at], self.steps[self.place]])
+        return [part.tobytes() for part in np.split(steps, np.cumsum(self.sizes)[:-1], axis=1)]
 
 
 def _look_up_rows(shared):
     """Rows with the steps that a part of the filter has added."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             if batch.num_rows:
-                sizes, *_, steps = _found_steps(shared.value, batch)
-                found = pa.array([part.tobytes() for part in np.split(steps, np.cumsum(sizes)[:-1], axis=1)], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), found], ["doc_id", "text", "steps"])
+                steps = pa.array(_Found(shared.value, batch).by_text(), pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), steps], ["doc_id", "text", "steps"])
 
     return run
 
@@ -280,23 +285,23 @@ def _score_rows(shared, held, total: int, kinds: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "word", "times", "n_tokens", "n_known", "base", "score"]
         types = [pa.int64()] * 5 + [pa.float64()] * 2
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, BATCH_BYTES):
             if not batch.num_rows:
                 continue
-            sizes, distinct, at, previous, steps = _found_steps(shared.value, batch)
+            found = _Found(shared.value, batch)
+            at, sizes = found.at, found.sizes
             first = np.cumsum(sizes) - sizes
-            logs = log_probability(steps, previous, total, kinds)
-            counts = exact_counts(held.value, distinct)
-            exact, known_logs = counts[at], np.where(counts > 0, np.log10(counts + 1.0), 0.0)[at]
+            logs = log_probability(found.words, found.pairs, found.steps, total, kinds)
+            counts = exact_counts(held.value, found.distinct)
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-            known = np.add.reduceat((exact > 0).astype(np.int64), first)
-            base = np.add.reduceat(known_logs, first)
+            known = np.add.reduceat((counts > 0).astype(np.int64)[at], first)
+            base = np.add.reduceat(np.where(counts > 0, np.log10(counts + 1.0), 0.0)[at], first)
             none = np.zeros(len(ids), np.int64)
-            totals = [ids, ids, none, sizes, known, base, np.add.reduceat(logs, first)]
-            rare = exact == 0
+            totals = [ids, ids, none, sizes, known, base, np.add.reduceat(logs[found.place], first)]
+            rare = (counts == 0)[at]
             owner = np.repeat(ids, sizes)[rare]
             none = np.zeros(len(owner), np.int64)
-            rest = [owner, distinct[at[rare]].view(np.int64), none + 1, none, none, none, none]
+            rest = [owner, found.distinct[at[rare]].view(np.int64), none + 1, none, none, none, none]
             for columns in (totals, rest):
                 yield pa.RecordBatch.from_arrays([pa.array(c.astype(k.to_pandas_dtype()), k) for c, k in zip(columns, types)], names)
 

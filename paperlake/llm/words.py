@@ -8,6 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 # Memory that a worker's remembered words may take before it starts anew, and what each takes beside its text.
@@ -60,6 +61,37 @@ class WordHashes:
         return np.fromiter(map(self._hashes(set(items)).__getitem__, items), np.uint64, len(items))
 
 
+# For each byte: whether it parts words, and its lower-case form (A-Z only).
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+
+
+def coded_words(texts: pa.Array, end: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of many texts, lower-cased (A-Z), each text followed by ``end``.
+
+    Returns the sorted XXH64 of the distinct words, the place of each word among
+    these, and the number of words of each text with its end. Words are split and
+    told apart in Arrow, so only the distinct ones become Python objects.
+    """
+    texts = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_binary()), b""), pa.scalar(b"\n", pa.large_binary()), pa.scalar(b"", pa.large_binary()))
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = _LOWER[np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]] if len(texts) else np.zeros(0, np.uint8)
+    blank = _BLANK[data]
+    # The text begins after a blank and ends in one, so every word has both edges.
+    edges = np.flatnonzero(blank != np.append(True, blank[:-1])[: len(blank)])
+    parts = pa.Array.from_buffers(pa.large_binary(), max(0, len(edges) - 1), [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
+    coded = parts.take(pa.array(np.arange(0, len(parts), 2))).dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, [*coded.dictionary.to_numpy(zero_copy_only=False), end]), np.uint64)
+    distinct, place = np.unique(hashes, return_inverse=True)
+    sizes = np.diff(np.searchsorted(edges[::2], bounds - bounds[0])) + 1
+    at = np.full(sizes.sum(), place[-1])
+    inside = np.ones(len(at), bool)
+    inside[np.cumsum(sizes) - 1] = False
+    at[inside] = place[coded.indices.to_numpy()]
+    return distinct, at, sizes
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], text_bytes: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``text_bytes`` at most, so that long texts don't add up in memory."""
     for batch in batches:

@@ -6,8 +6,10 @@ import random
 import re
 import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from paperlake.llm import (
     fingerprints, language, language_model, licenses, mixing, multi_index, packing, simhash, substrings, url_filter,
 )
 from paperlake.llm.queries import URL_RULES, tokenizer_path
+from paperlake.llm.words import coded_words
 from paperlake.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, print string"
@@ -324,6 +327,31 @@ def test_text_scores_follow_exact_counts(spark, monkeypatch, part_entries):
         assert abs(found[i].score - exact_score(text, training)) <= 2 * np.log10(language_model.STEP) * found[i].n_tokens + 0.3
 
 
+def test_scoring_holds_little_beside_the_filter():
+    """A task that scores 32 MB of text, 5 million words, needs far less than a vector of numbers for each."""
+    rng = np.random.default_rng(9)
+    lines = [" ".join(f"w{i}" for i in rng.integers(0, 100_000, 5000)) for _ in range(100)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1000)), pa.array(lines * 10), pa.nulls(1000, pa.binary())], ["doc_id", "text", "steps"])
+    empty = language_model.CountFilter(np.zeros(0, np.uint64), np.zeros(0))
+    part = language_model.FilterPart(1, [(0, int(empty.size), empty.bits.tobytes())])
+    held = np.arange(1, dtype=np.uint64), np.ones(1, np.int64)
+    score = language_model._score_rows(SimpleNamespace(value=part), SimpleNamespace(value=held), 10, 10)
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in score(iter([batch]))) == 1000 + 1000 * 5001
+        assert tracemalloc.get_traced_memory()[1] < 300 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_coded_words_are_the_words_of_each_text():
+    texts = pa.array(["left out", None, "", " a B\x0b\x0cc  \u00c9 x ", "\n ", "b", "left out"]).slice(1, 5)
+    distinct, at, sizes = coded_words(texts, b"\n")
+    expected = [[*(w.encode() for w in words((t or "").replace("B", "b"))), b"\n"] for t in texts.to_pylist()]
+    assert sizes.tolist() == [len(t) for t in expected]
+    assert distinct[at].tolist() == [xxhash.xxh64_intdigest(w) for t in expected for w in t]
+
+
 def test_count_filter_rounds_down():
     keys = np.random.default_rng(4).integers(0, 2**63, 5000, dtype=np.uint64)
     counts = np.random.default_rng(5).integers(1, 10_000, 5000)
