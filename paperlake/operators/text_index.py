@@ -1,25 +1,32 @@
 """Search by words: an inverted index with BM25 scores, in blocks that a search can skip.
 
-A block is a run of BLOCK_PAPERS papers. For each word the index holds one row
-per block in which it occurs: the papers with their weights, and the highest of
-these weights. The sum of the highest weights of a query's words is the most
-that a paper in the block can score. A search scores the most promising blocks
-first. After that it opens only blocks that can still beat the worst of the
-papers found, so the result is that of scoring everything.
-
-No row grows with the data, and a very common word is spread over as many rows
-as there are blocks.
+A block is a run of papers. For each word the index holds one row per block in
+which it occurs: the papers with their weights, and the highest of these weights.
+The sum of the highest weights of a query's words is the most that a paper in the
+block can score. A search scores the most promising blocks first. After that it
+opens only blocks that can still beat the worst of the papers found, so the result
+is that of scoring everything.
+
+Each block is scored where its rows meet, for all queries that open it, and only
+the best papers of each query leave it. So a search moves the index and a bounded
+number of rows per query, not one row for every paper that shares a common word
+with a query. Blocks grow once there are MAX_BLOCKS of them.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.functions.text import words
+from paperlake.operators.similarity import slices
 from paperlake.session import broadcast_if_small, durable
 
-BLOCK_PAPERS = 64
+# Papers of a block at least, and about how many blocks there are at most.
+BLOCK_PAPERS, MAX_BLOCKS = 64, 1024
 # Blocks of each query that are scored before any is skipped.
 FIRST_BLOCKS = 4
 # How fast repeated occurrences count less, and how much longer texts count less.
@@ -57,11 +64,12 @@ def build_index(papers: DataFrame, only: DataFrame | None = None) -> DataFrame:
     rarity = used.groupBy("word").agg(F.count("*").alias("n")).select(
         "word", F.log(1 + (papers_in_all - F.col("n") + 0.5) / (F.col("n") + 0.5)).alias("rarity")
     )
+    block_papers = max(BLOCK_PAPERS, -(-papers_in_all // MAX_BLOCKS))
     length = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.lit(mean_length or 1.0)
     weight = F.col("rarity") * (SATURATION + 1) * F.col("uses") / (F.col("uses") + SATURATION * length)
     return (
-        used.join(rarity, "word")
-        .select("word", F.floor(F.col("paper") / BLOCK_PAPERS).alias("block"), F.struct("paper", "arxiv_id", weight.alias("weight")).alias("posting"))
+        used.join(broadcast_if_small(rarity), "word")
+        .select("word", F.floor(F.col("paper") / block_papers).alias("block"), F.struct("paper", "arxiv_id", weight.alias("weight")).alias("posting"))
         .groupBy("word", "block")
         .agg(F.max("posting.weight").alias("top"), F.collect_list("posting").alias("postings"))
     )
@@ -72,14 +80,59 @@ def _best(scores: DataFrame, k: int) -> DataFrame:
     return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def _scores(index: DataFrame, terms: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Scores of all papers with a query word in the given (query_id, block)."""
-    opened = index.select("word", "block", "postings").join(blocks.select("query_id", "block").join(terms, "query_id"), ["word", "block"])
-    return (
-        opened.select("query_id", F.inline("postings"))
-        .groupBy("query_id", "paper", "arxiv_id")
-        .agg(F.round(F.sum("weight"), PLACES).alias("score"))
-    )
+def _best_columns(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the ``k`` highest positive scores of each row; of equal ones the first."""
+    k = min(k, scores.shape[1])
+    worst = np.partition(scores, -k, axis=1)[:, -k, None]
+    above, equal = scores > worst, scores == worst
+    return np.nonzero((above | equal & (equal.cumsum(1) <= k - above.sum(1, keepdims=True))) & (scores >= 0))
+
+
+def _score_block(k: int):
+    """The ``k`` best papers of a block for each query that opens it."""
+
+    def run(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        postings = rows["postings"].combine_chunks()
+        ends = np.cumsum(postings.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+        paper, name, weight = (pc.struct_field(postings.flatten(), c) for c in ("paper", "arxiv_id", "weight"))
+        _, first, column = np.unique(paper, return_index=True, return_inverse=True)
+        papers = pa.table({"arxiv_id": name, "paper": paper}).take(first)
+        order = pc.sort_indices(papers, [("arxiv_id", "ascending"), ("paper", "ascending")], null_placement="at_start").to_numpy()
+        papers, column, weight = papers.take(order), np.argsort(order)[column], weight.to_numpy()
+
+        words = asked["words"].combine_chunks()
+        query = np.repeat(np.arange(len(words)), words.value_lengths().to_numpy(zero_copy_only=False))
+        row = pc.index_in(words.flatten(), rows["word"].combine_chunks()).fill_null(-1).to_numpy()
+        found = []
+        for low, high in slices(len(words), len(papers)):
+            scores = np.zeros((high - low, len(papers)))
+            here = np.flatnonzero((row >= 0) & (query >= low) & (query < high))
+            here = here[row[here].argsort(kind="stable")]
+            held, start = np.unique(row[here], return_index=True)
+            for word, queries in zip(held, np.split(query[here] - low, start[1:])):
+                at = slice(ends[word - 1] if word else 0, ends[word])
+                scores[queries[:, None], column[at]] += weight[at]
+            scores = np.where(scores > 0, np.round(scores, PLACES), -1)
+            query_row, place = _best_columns(scores, k)
+            best = papers.take(place).append_column("score", pa.array(scores[query_row, place]))
+            found.append(best.add_column(0, "query_id", asked["query_id"].take(query_row + low)))
+        return pa.concat_tables(found).select(["query_id", "paper", "arxiv_id", "score"])
+
+    def run_both(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        if rows.num_rows and asked.num_rows:
+            return run(rows, asked)
+        return pa.table({"query_id": pa.array([], asked.schema.field("query_id").type), "paper": pa.array([], pa.int64()),
+                         "arxiv_id": pa.array([], pa.string()), "score": pa.array([], pa.float64())})
+
+    return run_both
+
+
+def _scores(index: DataFrame, terms: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """Scores of papers with a query word in the given (query_id, block), the ``k`` best of each."""
+    asked = blocks.select("query_id", F.col("block").alias("opened")).join(terms.groupBy("query_id").agg(F.collect_list("word").alias("words")), "query_id")
+    schema = f"query_id {terms.schema['query_id'].dataType.simpleString()}, paper long, arxiv_id string, score double"
+    rows = index.select("word", "block", "postings").groupBy("block")
+    return rows.cogroup(asked.groupBy("opened")).applyInArrow(_score_block(k), schema)
 
 
 def promising_blocks(bounds: DataFrame, found: DataFrame, k: int) -> DataFrame:
@@ -102,9 +155,9 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("query_id").orderBy(F.desc("bound"), "block")
     first = bounds.withColumn("place", F.row_number().over(order)).where(F.col("place") <= FIRST_BLOCKS)
     first = durable(first.select("query_id", "block"))
-    found = durable(_best(_scores(index, terms, first), k).drop("rank"))
+    found = durable(_best(_scores(index, terms, first, k), k).drop("rank"))
     others = promising_blocks(bounds, found, k).join(first, ["query_id", "block"], "left_anti")
-    return _best(found.unionByName(_scores(index, terms, others)), k).select("query_id", "rank", "arxiv_id", "score")
+    return _best(found.unionByName(_scores(index, terms, others, k)), k).select("query_id", "rank", "arxiv_id", "score")
 
 
 def fuse_ranks(by_words: DataFrame, by_vector: DataFrame, papers: DataFrame, k: int = 10, offset: int = 60) -> DataFrame:

@@ -52,3 +52,22 @@ def test_fused_ranks(spark):
     papers = spark.createDataFrame([("a", "A", None), ("b", "B", "text"), ("c", "C", "")], PAPERS)
     rows = sorted(tuple(r) for r in text_index.fuse_ranks(by_words, by_vector, papers).collect())
     assert rows == [(1, 1, "b", 1 / 62 + 1 / 61, 2, 1, "B\ntext"), (1, 2, "a", 1 / 61, 1, None, "A\n"), (2, 1, "a", 1 / 62, None, 2, "A\n")]
+
+
+def test_only_the_best_papers_leave_a_block(spark):
+    """Two words that every paper has: most papers match, ten of each block at most are passed on."""
+    rows = [(f"p{i:04}", "deep nets", "deep " * (i % 7)) for i in reversed(range(1000))]
+    index = text_index.build_index(spark.createDataFrame(rows, PAPERS).coalesce(1))
+    terms = text_index.query_words(spark.createDataFrame([(1, "deep nets"), (2, "nets")], QUERIES))
+    held = [r.block for r in index.select("block").distinct().collect()]
+    blocks = spark.createDataFrame([(q, b) for q in (1, 2) for b in held], "query_id long, block long")
+    passed = text_index._scores(index, terms, blocks, 10)
+    assert passed.groupBy("query_id").count().where("count > 160").count() == 0
+    found = text_index.search(index, spark.createDataFrame([(2, "nets")], QUERIES)).orderBy("rank").collect()
+    assert [r.arxiv_id for r in found] == [f"p{7 * i:04}" for i in range(10)]
+
+
+def test_blocks_grow_with_the_papers(spark, monkeypatch):
+    monkeypatch.setattr(text_index, "MAX_BLOCKS", 5)
+    papers = spark.createDataFrame([(f"p{i:04}", "deep nets", None) for i in range(1000)], PAPERS).coalesce(1)
+    assert text_index.build_index(papers).select("block").distinct().count() == 5
