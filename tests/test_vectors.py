@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
-from paperlake.operators import ann, clustering, similarity
+from paperlake.operators import ann, clustering, embedding, similarity
 from paperlake.schemas import PAPER
 
 T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -186,3 +188,22 @@ def test_pairs_leave_a_task_in_small_batches():
     made = similarity._pairs_fn(_Value((np.arange(600), similarity.normalise(queries))))([_batch(vectors, [f"p{i}" for i in range(5_000)])])
     sizes = [len(b) for b in made]
     assert sum(sizes) == 3_000_000 and max(sizes) <= 1_000_000
+
+
+def test_a_large_batch_of_vectors_takes_little_memory():
+    """10,000 vectors of 768 values, 61 MB, come in one batch; terms are packed and vectors searched piece by piece."""
+    n, dim = 10_000, 768
+    values = np.zeros((n, dim))
+    values[np.arange(n), np.arange(n) % dim] = 1
+    column = pa.ListArray.from_arrays(np.arange(0, (n + 1) * dim, dim, dtype=np.int32), pa.array(values.reshape(-1)))
+    names = pa.array([f"t{i}" for i in range(n)])
+    terms = pa.RecordBatch.from_arrays([pa.array(range(n)), names, column], ["term_index", "term", "embedding"])
+    vectors = pa.RecordBatch.from_arrays([names, pa.array(range(n)), column], ["arxiv_id", "ts", "v"])
+    search = similarity._topk_fn(SimpleNamespace(value=(np.array([1, 2]), values[:2])), 10)
+    for run, batch, rows in ((embedding._packed_terms, terms, n), (search, vectors, 20)):
+        tracemalloc.start()
+        try:
+            assert sum(len(b) for b in run(iter([batch]))) == rows
+            assert tracemalloc.get_traced_memory()[1] < 40 << 20
+        finally:
+            tracemalloc.stop()
