@@ -11,18 +11,20 @@ of two. No sequence has any padding.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.words import WordMemory, small_batches, worker_memory, words
+from paperlake.llm.words import WordMemory, distinct_words, small_batches, worker_memory
 from paperlake.session import durable
 
 OPEN_WINDOWS = 32
 MERGE_TASKS = 64
+# New words encoded in one call.
+WORDS_AT_ONCE = 200
 
 PIECES = (
     "sequence_id long, doc_id long, start long, length long, doc_tokens long, offset long, ids binary, task long"
@@ -32,30 +34,63 @@ _ARROW = pa.schema(
 )
 
 
+def _cut(ids: Sequence[int], bounds: np.ndarray) -> list[bytes]:
+    """The ids between every two bounds, as little-endian unsigned 32-bit integers."""
+    raw, bounds = np.array(ids, "<u4").tobytes(), (4 * bounds).tolist()
+    return [raw[a:b] for a, b in zip(bounds, bounds[1:])]
+
+
 class WordTokenizer:
     """Token ids of whole texts, remembering the ids of every word.
 
-    It fits lower-casing tokenizers that never join characters across white
-    space and drop the white space itself: a text's ids are then those of its
-    words in order.
+    It fits lower-casing tokenizers that drop white space and never join
+    characters across it, nor a letter with the punctuation after it: a text's ids
+    are then those of its words in order.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
         self._encoder = Tokenizer.from_str(definition)
+        # No word holds a line feed. As a token of its own it parts the ids of words that are encoded together.
+        self._encoder.add_special_tokens([AddedToken("\n", normalized=False)])
+        self._end = self._encoder.token_to_id("\n")
         self._ids = WordMemory(self._encode)
 
     def _encode(self, new: list[bytes]) -> list[bytes]:
-        encoded = self._encoder.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        # A special token's name is matched before the tokenizer lower-cases, so such texts keep their case.
-        split = [words(t, lower="<|" not in (t or "")) for t in texts]
-        known = self._ids(set().union(*split))
-        return [np.frombuffer(b"".join(map(known.__getitem__, w)), "<u4") for w in split]
+        names = [word.decode("utf-8", "replace") for word in new]
+        letters = np.fromiter(map(str.isalpha, names), bool, len(names))
+        found = np.empty(len(names), object)
+        for kind, encode in ((letters, self._encode_letters), (~letters, self._encode_any)):
+            places = np.flatnonzero(kind)
+            for at in range(0, len(places), WORDS_AT_ONCE):
+                part = places[at : at + WORDS_AT_ONCE]
+                found[part] = encode([names[i] for i in part])
+        return found.tolist()
+
+    def _encode_letters(self, names: list[str]) -> list[bytes]:
+        """Ids of words of letters only. The tokenizer tells such words apart by itself, as a rule."""
+        encoded = self._encoder.encode_batch([" ".join(names)], add_special_tokens=False)[0]
+        word = np.array(encoded.word_ids)
+        if word[-1] != len(names) - 1:
+            return self._encode_any(names)
+        return _cut(encoded.ids, np.searchsorted(word, np.arange(len(names) + 1)))
+
+    def _encode_any(self, names: list[str]) -> list[bytes]:
+        ids = np.array(self._encoder.encode_batch_fast(["\n".join([*names, ""])], add_special_tokens=False)[0].ids)
+        ends = np.flatnonzero(ids == self._end)
+        return _cut(ids[ids != self._end], np.append(0, ends - np.arange(len(ends))))
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        # A special token's name is matched before the tokenizer lower-cases, so such texts stay as they are.
+        coded, sizes = distinct_words(texts, intact="<|")
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        known = self._ids(set(distinct))
+        ids = pa.array(list(map(known.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[np.append(0, np.cumsum(sizes))] // 4
+        return np.split(np.frombuffer(data or b"", "<u4"), ends[1:-1])
 
 
 class Windows:
@@ -130,7 +165,7 @@ def _pack_documents(definition, capacity: int, end_id: int, open_windows: int):
         encode = worker_memory(WordTokenizer, definition.value)
         windows = Windows(capacity, open_windows, _task())
         for batch in small_batches(batches, 4 << 20):
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1))):
                 ids = np.append(ids, np.array([end_id], "<u4"))
                 windows.add(doc_id, 0, ids, len(ids))
             yield windows.take()

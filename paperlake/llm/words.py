@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache
 from typing import Any
 
@@ -43,13 +44,18 @@ class WordMemory:
     def __call__(self, items: set[bytes]) -> dict[bytes, Any]:
         """A dictionary that holds all ``items``."""
         if self._bytes > MEMO_BYTES:
-            self._known.clear()
-            self._bytes = 0
+            # The words at hand are the likeliest to come again.
+            self._known = {word: self._known[word] for word in items.intersection(self._known)}
+            self._bytes = self._size(self._known)
         new = list(items.difference(self._known))
-        self._bytes += sum(map(len, new)) + ENTRY_BYTES * len(new)
+        self._bytes += self._size(new)
         self._known.update(zip(new, self._find(new)))
         return self._known
 
+    @staticmethod
+    def _size(items: Collection[bytes]) -> int:
+        return sum(map(len, items)) + ENTRY_BYTES * len(items)
+
 
 class WordHashes:
     """XXH64 of words."""
@@ -61,30 +67,54 @@ class WordHashes:
         return np.fromiter(map(self._hashes(set(items)).__getitem__, items), np.uint64, len(items))
 
 
-# For each byte: whether it parts words, and its lower-case form (A-Z only).
-_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_BLANK = b" \t\n\v\f\r"
+# A word begins or ends between two bytes if the first one's BEFORE and the second one's AFTER share a bit:
+# 1 from blank to word, 2 from word to blank, 4 from an ASCII letter to punctuation.
+_BEFORE = bytes(1 if b in _BLANK else 6 if chr(b) in string.ascii_letters else 2 for b in range(256))
+_AFTER = bytes(2 if b in _BLANK else 5 if chr(b) in string.punctuation else 1 for b in range(256))
 
 
-def coded_words(texts: pa.Array, end: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The words of many texts, lower-cased (A-Z), each text followed by ``end``.
+def distinct_words(texts: pa.Array, intact: str | None = None) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of many texts, lower-cased (A-Z), and the number of words of each text.
 
-    Returns the sorted XXH64 of the distinct words, the place of each word among
-    these, and the number of words of each text with its end. Words are split and
-    told apart in Arrow, so only the distinct ones become Python objects.
+    Words are split and told apart in Arrow, so only the distinct ones need to
+    become Python objects. With ``intact``, words are also cut between an ASCII
+    letter and the punctuation after it, and texts that contain ``intact`` are
+    neither cut so nor lower-cased.
     """
     texts = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_binary()), b""), pa.scalar(b"\n", pa.large_binary()), pa.scalar(b"", pa.large_binary()))
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = _LOWER[np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]] if len(texts) else np.zeros(0, np.uint8)
-    blank = _BLANK[data]
+    given = data[bounds[0] : bounds[-1]].to_pybytes() if len(texts) else b""
+    bounds, data = bounds - bounds[0], given.lower()
+    after = np.frombuffer(data.translate(_AFTER), np.uint8)
+    if intact is None:
+        after = after & 3
+    elif len(whole := np.flatnonzero(pc.match_substring(texts, intact))):
+        after, mixed = after.copy(), bytearray(data)
+        for start, end in zip(bounds[whole], bounds[whole + 1]):
+            after[start:end] &= 3
+            mixed[start:end] = given[start:end]
+        data = bytes(mixed)
     # The text begins after a blank and ends in one, so every word has both edges.
-    edges = np.flatnonzero(blank != np.append(True, blank[:-1])[: len(blank)])
+    before = np.frombuffer((b"\n" + data[:-1]).translate(_BEFORE), np.uint8)[: len(data)]
+    edges = np.flatnonzero(before & after)
     parts = pa.Array.from_buffers(pa.large_binary(), max(0, len(edges) - 1), [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
-    coded = parts.take(pa.array(np.arange(0, len(parts), 2))).dictionary_encode()
+    is_word = after[edges] != 2
+    coded = parts.take(pa.array(np.flatnonzero(is_word))).dictionary_encode()
+    return coded, np.diff(np.searchsorted(edges[is_word], bounds))
+
+
+def coded_words(texts: pa.Array, end: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of many texts, lower-cased (A-Z), each text followed by ``end``.
+
+    Returns the sorted XXH64 of the distinct words, the place of each word among
+    these, and the number of words of each text with its end.
+    """
+    coded, sizes = distinct_words(texts)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, [*coded.dictionary.to_numpy(zero_copy_only=False), end]), np.uint64)
     distinct, place = np.unique(hashes, return_inverse=True)
-    sizes = np.diff(np.searchsorted(edges[::2], bounds - bounds[0])) + 1
+    sizes = sizes + 1
     at = np.full(sizes.sum(), place[-1])
     inside = np.ones(len(at), bool)
     inside[np.cumsum(sizes) - 1] = False

@@ -122,6 +122,21 @@ def test_packing_round_trip(docs, rows):
     assert all(size == 64 or (size & (size - 1) == 0 and n == 1) for size, n in sizes.items())
 
 
+def test_words_are_encoded_once_whatever_follows_them():
+    """Made-up texts with marks, special tokens, odd blanks and letters that change when lower-cased."""
+    from tokenizers import Tokenizer
+
+    with open(tokenizer_path(), encoding="utf-8") as f:
+        definition = f.read()
+    plain, encode = Tokenizer.from_str(definition), packing.WordTokenizer(definition)
+    texts = ["Deep nets", "deep, nets.. NETS!", None, " ", "It's <|endoftext|> Not. don't,", "a<|EndOfText|>B", "\u0130x. \u00c9,\u00e9.x!?\u2026a",
+             "x1,2y__z we'll 'tis", "\x00a\x1c.b\x85c\u00a0d", "K\u0338 a=\u0338 e\u0301. \u1100\u1161"]
+    encode(pa.array(texts[:2]))
+    assert set(encode._ids._known) == {b"deep", b"nets", b",", b"..", b"!"}
+    found = encode(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(5)
     letters = {"aa": "abcde ", "bb": "vwxyz "}  # two made-up languages
