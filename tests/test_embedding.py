@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from paperlake.operators import embedding
+from paperlake.operators import embedding, similarity
 from paperlake.plans import embedding as embed_jobs
 from paperlake.sources import embedding_store
 
@@ -177,3 +180,24 @@ def test_vocabulary_is_broadcast_without_zeros(spark):
     assert names.tolist() == sorted(words)
     assert np.allclose(packed.rows(np.arange(200)), full / np.linalg.norm(full, axis=1, keepdims=True))
     assert len(packed.values) == np.count_nonzero(full) < 200 * 5
+
+
+def test_papers_and_terms_are_compared_piece_by_piece():
+    """3,000 papers in one batch and 20,000 made-up terms: all their scores would take 480 MB, all term vectors 120 MB."""
+    encoder = embedding.HashingEncoder()
+    terms = np.array([f"term{i}" for i in range(20_000)], object)
+    packed = [embedding.pack(similarity.normalise(encoder.encode(part.tolist()))) for part in np.split(terms, 20)]
+    vocabulary = embedding.PackedVectors.of(*(pa.chunked_array(column) for column in zip(*packed)), encoder.dim)
+    texts = pa.array([f"term{7 * i}" for i in range(3_000)])
+    papers = pa.RecordBatch.from_arrays([texts, texts, pa.nulls(3_000, pa.string())], ["arxiv_id", "title", "abstract"])
+    run = embedding._two_pass_fn(encoder, SimpleNamespace(value=(terms, vocabulary)), 2)
+    tracemalloc.start()
+    try:
+        found = [keywords[0] for batch in run(iter([papers])) for keywords in batch["keywords"].to_pylist()]
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+    some = slice(None, None, 500)
+    asked = similarity.normalise(encoder.encode([f"{text}[SEP]" for text in texts.to_pylist()[some]]))
+    scores = np.round(asked @ vocabulary.rows(np.arange(len(terms))).T, 9)
+    assert len(found) == 3_000 and found[some] == terms[scores.argmax(axis=1)].tolist()
